@@ -17,7 +17,8 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from ..sources.tables import check_chunk_size, chunk_of
 
 XYZ = ("x", "y", "z")
+_ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(), T.DoubleType: pa.float64()}
 CHUNK_KEY = ("file_id", "chunk_id")
 ORDER = "point_index"
 
@@ -214,40 +216,42 @@ def _null_mask(f, f_args, f_kwargs, isnull: np.ndarray, out: np.ndarray) -> np.n
     return np.isnan(out) & (hit != base)
 
 
-def _as_array(pdf: pd.DataFrame, cols: Sequence[str]):
-    isnull = np.column_stack([pdf[c].isna().to_numpy() for c in cols])
-    arr = np.column_stack([pdf[c].astype("float64").to_numpy(na_value=np.nan) for c in cols]).copy()
-    return arr, isnull
+def _from_arrow(columns) -> tuple[np.ndarray, np.ndarray]:
+    """(values with NaN for nulls, null flags) of Arrow double columns."""
+    vals = np.column_stack([pc.fill_null(c, np.nan).to_numpy(zero_copy_only=False) for c in columns]).astype(np.float64)
+    isnull = np.column_stack([c.is_null().to_numpy(zero_copy_only=False) for c in columns])
+    return vals.copy(), isnull
+
+
+def _to_arrow(values: np.ndarray, mask: np.ndarray) -> pa.Array:
+    return pa.array(values, type=pa.float64(), mask=mask)
 
 
 def map_points(df: DataFrame, f: Callable, f_args=(), f_kwargs=None, cols: Sequence[str] = XYZ) -> DataFrame:
     """Apply a pointwise array function to every point.
 
     ``f`` takes an (m, 3) float64 array and returns an array of the same
-    shape: one output row per input row.  It runs as a vectorised pandas UDF
-    on Arrow batches, so ids and every other column stay in place and no
-    shuffle is needed.  Nulls move with their values (see ``_null_mask``).
+    shape: one output row per input row.  It runs on Arrow batches inside
+    each partition, so ids and every other column stay in place and no
+    shuffle is needed.  NaN stays NaN, and nulls move with their values
+    (see ``_null_mask``).
     """
     f_kwargs = f_kwargs or {}
-    out_type = T.StructType([T.StructField(c, T.DoubleType()) for c in cols])
-
-    @F.pandas_udf(out_type)
-    def _apply(*series: pd.Series) -> pd.DataFrame:
-        arr, isnull = _as_array(pd.DataFrame({c: s for c, s in zip(cols, series)}), cols)
-        out = np.asarray(f(arr, *f_args, **f_kwargs), dtype=np.float64)
-        if out.shape != arr.shape:
-            raise ValueError(f"pointwise function must return shape {arr.shape}, got {out.shape}")
-        mask = _null_mask(f, f_args, f_kwargs, isnull, out)
-        frame = pd.DataFrame({c: pd.array(out[:, i], dtype="Float64") for i, c in enumerate(cols)})
-        for i, c in enumerate(cols):
-            frame.loc[mask[:, i], c] = pd.NA
-        return frame
+    names = list(df.columns)
 
-    return (
-        df.withColumn("_mapped", _apply(*[F.col(c) for c in cols]))
-        .withColumns({c: F.col(f"_mapped.{c}") for c in cols})
-        .drop("_mapped")
-    )
+    def run(batches):
+        for batch in batches:
+            vals, isnull = _from_arrow([batch.column(c) for c in cols])
+            out = np.asarray(f(vals, *f_args, **f_kwargs), dtype=np.float64)
+            if out.shape != vals.shape:
+                raise ValueError(f"pointwise function must return shape {vals.shape}, got {out.shape}")
+            mask = _null_mask(f, f_args, f_kwargs, isnull, out)
+            arrays = [batch.column(n) for n in names]
+            for i, c in enumerate(cols):
+                arrays[names.index(c)] = _to_arrow(out[:, i], mask[:, i])
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return df.mapInArrow(run, df.schema)
 
 
 def map_chunks(
@@ -276,20 +280,17 @@ def map_chunks(
         + [T.StructField(c, T.DoubleType()) for c in cols]
     )
 
-    def _apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        arr, isnull = _as_array(pdf, cols)
-        out = np.asarray(f(arr, *f_args, **f_kwargs), dtype=np.float64)
+    def _apply(table: pa.Table) -> pa.Table:
+        table = table.sort_by(order)
+        vals, isnull = _from_arrow([table.column(c).combine_chunks() for c in cols])
+        out = np.asarray(f(vals, *f_args, **f_kwargs), dtype=np.float64)
         if out.ndim != 2 or out.shape[1] != len(cols):
             raise ValueError(f"chunk function must return an (m, {len(cols)}) array, got {out.shape}")
         m = out.shape[0]
-        frame = pd.DataFrame({k.name: np.repeat(pdf[k.name].iloc[0], m) for k in key_fields})
-        frame["pos"] = np.arange(m, dtype=np.int64)
         mask = _null_mask(f, f_args, f_kwargs, isnull, out)
-        for i, c in enumerate(cols):
-            col = pd.array(out[:, i], dtype="Float64")
-            col[mask[:, i]] = pd.NA
-            frame[c] = col
-        return frame
+        arrays = [pa.repeat(table.column(k.name)[0], m).cast(_ARROW[type(k.dataType)]) for k in key_fields]
+        arrays.append(pa.array(np.arange(m, dtype=np.int64)))
+        arrays += [_to_arrow(out[:, i], mask[:, i]) for i in range(len(cols))]
+        return pa.Table.from_arrays(arrays, names=out_schema.fieldNames())
 
-    return df.select(*chunk_cols, order, *cols).groupBy(*chunk_cols).applyInPandas(_apply, out_schema)
+    return df.select(*chunk_cols, order, *cols).groupBy(*chunk_cols).applyInArrow(_apply, out_schema)

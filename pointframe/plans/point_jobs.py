@@ -315,3 +315,102 @@ def sigma_clip_noise_job(spark: SparkSession, folder: str, points_per_chunk: int
     pts = pts.where(F.col("z").isNotNull() & ~F.isnan("z"))
     schema = "file_id long, point_index long, z double, round int"
     return pts.groupBy("file_id", "chunk_id").applyInPandas(_clip_chunk, schema)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns, for testing the jobs against an independent engine.
+
+DISTINCT_POINTS_SQL = "SELECT DISTINCT ON (file_id, point_index) * FROM cloud_points"
+
+FROM_TABLE_SQL = f"""
+SELECT file_id, point_index AS point_id, point_index // 1000 AS chunk_id, x, y, z, classification
+FROM ({DISTINCT_POINTS_SQL})
+"""
+
+FILTER_BOX_SQL = f"""
+SELECT file_id, point_index, x, y, z FROM ({DISTINCT_POINTS_SQL})
+WHERE x >= 400000 AND x <= 650000 AND y >= 3700000 AND y <= 3900000 AND z >= 900 AND z <= 1200
+"""
+
+TRANSLATE_SQL = f"SELECT file_id, point_index, x + 2e0 AS x, y + 0.5e0 AS y, z + 2e0 AS z FROM ({DISTINCT_POINTS_SQL})"
+
+SCALE_SQL = f"SELECT file_id, point_index, x * 2e0 AS x, y * 1e0 AS y, z * 3e0 AS z FROM ({DISTINCT_POINTS_SQL})"
+
+DECIMATE_SQL = f"""
+SELECT file_id, point_index, x, y, z FROM ({DISTINCT_POINTS_SQL})
+QUALIFY (row_number() OVER (PARTITION BY file_id, point_index // 1000 ORDER BY point_index) - 1) % 3 = 0
+"""
+
+TAKE_CHUNKS_SQL = f"""
+SELECT file_id, point_index, point_index // 1000 AS chunk_id, x, y, z FROM ({DISTINCT_POINTS_SQL})
+WHERE point_index // 1000 < 2
+"""
+
+# DuckDB folds "v <= inf" to true, so NaN must be excluded explicitly.
+NO_NAN = "NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)"
+
+FILTER_THEN_TAKE_CHUNKS_SQL = f"""
+SELECT file_id, point_index, x, y, z FROM ({DISTINCT_POINTS_SQL})
+WHERE {NO_NAN} AND z >= 1500 AND point_index // 1000 < 2
+"""
+
+HEAD_POINTS_SQL = f"""
+SELECT file_id, point_index, (row_number() OVER (PARTITION BY file_id ORDER BY point_index) - 1)::int AS rank, x, y, z
+FROM ({DISTINCT_POINTS_SQL})
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY point_index) <= 100
+"""
+
+COLLECT_POINTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_id, point_index) - 1 AS seq, file_id, point_index, x, y, z
+FROM ({DISTINCT_POINTS_SQL})
+"""
+
+NUMBER_POINTS_GLOBALLY_SQL = f"""
+SELECT file_id, point_index, g AS global_id, g // 1000000 AS chunk_id FROM (
+  SELECT file_id, point_index, row_number() OVER (ORDER BY file_id, point_index) - 1 AS g FROM ({DISTINCT_POINTS_SQL}))
+"""
+
+MAP_POINTS_SQL = f"SELECT file_id, point_index, y AS x, x AS y, z, classification FROM ({DISTINCT_POINTS_SQL})"
+
+MAP_CHUNKS_SQL = f"""
+SELECT file_id, point_index // 1000 AS chunk_id,
+       row_number() OVER (PARTITION BY file_id, point_index // 1000 ORDER BY point_index) - 1 AS pos, x, y,
+       CASE WHEN m IS NULL THEN z ELSE z - m END AS z
+FROM (SELECT *, min(CASE WHEN NOT isnan(z) THEN z END) OVER (PARTITION BY file_id, point_index // 1000) AS m
+      FROM ({DISTINCT_POINTS_SQL}))
+"""
+
+RUN_STAGE_LIST_SQL = f"""
+SELECT file_id, point_index, x, y, z FROM (
+  SELECT file_id, point_index, x + 2e0 AS x, y + 0.5e0 AS y, z + 2e0 AS z FROM ({DISTINCT_POINTS_SQL}))
+WHERE {NO_NAN} AND z >= 3
+QUALIFY (row_number() OVER (PARTITION BY file_id, point_index // 1000 ORDER BY point_index) - 1) % 3 = 0
+"""
+
+SPLIT_BY_HEIGHT_SQL = f"""
+SELECT CASE WHEN z < 800 THEN 'low' WHEN z < 1200 THEN 'mid' ELSE 'high' END AS branch, file_id, point_index, x, y, z
+FROM ({DISTINCT_POINTS_SQL}) WHERE z IS NOT NULL AND NOT isnan(z)
+"""
+
+SPLIT_BY_CLASS_SQL = f"""
+SELECT CASE WHEN classification = 2 THEN 'ground' WHEN classification IN (3, 4, 5) THEN 'vegetation' ELSE 'building' END
+       AS branch, file_id, point_index, x, y, z, classification
+FROM ({DISTINCT_POINTS_SQL}) WHERE classification IN (2, 3, 4, 5, 6)
+"""
+
+DEMO_CHAIN_COLLECT_SQL = f"""
+WITH d AS (SELECT * FROM ({DISTINCT_POINTS_SQL})
+           QUALIFY (row_number() OVER (PARTITION BY file_id, point_index // 100 ORDER BY point_index) - 1) % 2 = 0),
+f AS (SELECT * FROM d WHERE {NO_NAN} AND x >= -1 AND y <= 2),
+t AS (SELECT file_id, point_index, (x + -1e0) * 2e0 AS x, (y + 1e0) * 1e0 AS y, (z + 0.5e0) * 3e0 AS z FROM f)
+SELECT row_number() OVER (ORDER BY file_id, point_index) - 1 AS seq, file_id, point_index, y AS x, x AS y, z FROM t
+"""
+
+CHUNK_SUMMARY_SQL = f"""
+SELECT file_id, point_index // 1000000 AS chunk_id, count(*) AS points, min(point_index) AS first_index,
+       max(point_index) AS last_index, min(CASE WHEN NOT isnan(z) THEN z END) AS min_z,
+       max(CASE WHEN NOT isnan(z) THEN z END) AS max_z,
+       sum(CASE WHEN x IS NULL OR y IS NULL OR z IS NULL OR isnan(x) OR isnan(y) OR isnan(z) THEN 1 ELSE 0 END) AS bad
+FROM ({DISTINCT_POINTS_SQL}) GROUP BY ALL
+"""
+

@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from ..operators.numbering import number_within
 from .las_format import HEADER_SIZE, LasHeader, MIN_RECORD_LENGTH, _geokey_vlr, pack_header
+from .las import local_path
 from .tables import finite
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -180,6 +181,7 @@ def write_las_files(
     on_exists: str = "error",
     bucket_size: int = 1 << 20,
     position_col: str | None = None,
+    publish_order: Sequence[str] | None = None,
 ) -> list[dict]:
     """Write each key's points to its own uncompressed LAS file.
 
@@ -196,7 +198,9 @@ def write_las_files(
     ``position_col`` (a dense 0-based position per key) when given.  A header
     row whose offsets are null gets offsets from the data: each axis's
     minimum over the key's finite points, rounded down to a whole multiple of
-    1000 scale steps.
+    1000 scale steps.  A boolean ``overwrite`` column in ``headers``
+    overrides the argument per file; ``publish_order`` orders publication
+    when several keys share a target, so the last one wins.
 
     An existing target raises ``FileExistsError`` unless ``overwrite`` is set
     (or is reported when ``on_exists="skip"``); the check happens before any
@@ -204,6 +208,8 @@ def write_las_files(
     """
     hdr = _with_offsets(headers, points, key_col)
     hdr = header_defaults(hdr).withColumn("_key", F.col(key_col).cast("string"))
+    if publish_order:
+        hdr = hdr.orderBy(*publish_order)
     meta = [r.asDict() for r in hdr.collect()]
     staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
     by_key = {}
@@ -211,7 +217,8 @@ def write_las_files(
     for r in meta:
         target = os.path.join(out_dir, r["target"])
         r["_target"] = target
-        if os.path.exists(target) and not overwrite:
+        r["_overwrite"] = bool(r["overwrite"]) if r.get("overwrite") is not None else overwrite
+        if os.path.exists(target) and not r["_overwrite"]:
             if on_exists == "skip":
                 results[r["_key"]] = _result(r, "target_exists")
                 continue
@@ -224,7 +231,7 @@ def write_las_files(
         if by_key:
             _write_records(spark, points, hdr, by_key, key_col, order_col, bucket_size, position_col)
         for key, r in by_key.items():
-            _publish(r, results, overwrite)
+            _publish(r, results, r["_overwrite"])
     finally:
         shutil.rmtree(staging, ignore_errors=True)
     return [results[r["_key"]] for r in meta]
@@ -335,18 +342,22 @@ def results_frame(spark: SparkSession, results: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(list(results), RESULT_SCHEMA)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder: the checkpoint folder, else the warehouse."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return local_path(base)
+
+
 def output_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Folder for a job's written files.
 
     Defaults to a fresh folder for this run under the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``), which every executor can
-    reach.
+    reach, or else under the session's warehouse folder.
     """
     if out_dir is None:
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-        base = base[len("file:"):] if base.startswith("file:") else base
-        out_dir = os.path.join(base, "pointframe-output", job, uuid.uuid4().hex)
+        out_dir = os.path.join(shared_folder(spark), "pointframe-output", job, uuid.uuid4().hex)
     os.makedirs(out_dir, exist_ok=True)
     return out_dir
