@@ -33,6 +33,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,58 +111,74 @@ def _data_offset(version: str, crs: str | None) -> int:
     return HEADER_SIZE[int(version.split(".")[1])] + len(_geokey_vlr(crs))
 
 
-def _writer_task(batches):
-    """Write runs of consecutive records; report per-key counts and bounds."""
-    stats: dict = {}
-    handles: dict = {}
-    try:
-        for batch in batches:
-            d = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            keys = d["_key"]
-            good = d["_good"].astype(bool)
-            for key in np.unique(keys):
-                sel = keys == key
-                st = stats.setdefault(key, {"written": 0, "quarantined": 0, "overflow": False, "lo": None, "hi": None})
-                st["quarantined"] += int((sel & ~good).sum())
-                idx = np.nonzero(sel & good)[0]
-                if len(idx) == 0:
-                    continue
-                pos = d["_pos"][idx].astype(np.int64)
-                order = np.argsort(pos, kind="stable")
-                idx, pos = idx[order], pos[order]
-                ints = np.column_stack([np.asarray(d[c], dtype=np.int64)[idx] for c in ("ix", "iy", "iz")])
-                dec = np.column_stack([np.asarray(d[c], dtype=np.float64)[idx] for c in ("_dx", "_dy", "_dz")])
-                if d["_ovf"][idx].astype(bool).any():
-                    st["overflow"] = True
-                lo, hi = dec.min(axis=0), dec.max(axis=0)
-                st["lo"] = lo if st["lo"] is None else np.minimum(st["lo"], lo)
-                st["hi"] = hi if st["hi"] is None else np.maximum(st["hi"], hi)
-                st["written"] += len(idx)
-                if st["overflow"]:
-                    continue
-                first = idx[0]
-                path, data_offset, reclen = d["_staging"][first], d["_data_offset"][first], d["_reclen"][first]
-                fd = handles.get(path)
-                if fd is None:
-                    fd = handles[path] = os.open(path, os.O_RDWR | os.O_CREAT, 0o644)
-                # Split into runs of consecutive positions; each run is one write.
-                breaks = np.nonzero(np.diff(pos) != 1)[0] + 1
-                for run in np.split(np.arange(len(pos)), breaks):
-                    rec = np.zeros((len(run), reclen), dtype=np.uint8)
-                    rec[:, :12] = ints[run].astype("<i4").view(np.uint8).reshape(len(run), 12)
-                    os.pwrite(fd, rec.tobytes(), int(data_offset + pos[run[0]] * reclen))
-    finally:
-        for fd in handles.values():
-            os.close(fd)
-    rows = []
-    for key, st in stats.items():
-        lo, hi = st["lo"], st["hi"]
-        row = {"key": key, "written": st["written"], "quarantined": st["quarantined"], "overflow": st["overflow"]}
-        for i, a in enumerate("xyz"):
-            row[f"min_{a}"] = None if lo is None else float(lo[i])
-            row[f"max_{a}"] = None if hi is None else float(hi[i])
-        rows.append(row)
-    yield pa.RecordBatch.from_pylist(rows, schema=_task_arrow_schema())
+def _writer_task(files: dict):
+    """Task function: write runs of consecutive records; report per-key counts and bounds.
+
+    ``files`` maps each key to (staging path, first record offset, record
+    length); it has one entry per output file.
+    """
+
+    def run(batches):
+        stats: dict = {}
+        handles: dict = {}
+        try:
+            for batch in batches:
+                _write_batch(batch, files, stats, handles)
+        finally:
+            for fd in handles.values():
+                os.close(fd)
+        rows = []
+        for key, st in stats.items():
+            row = {"key": key, "written": st["written"], "quarantined": st["quarantined"], "overflow": st["overflow"]}
+            for i, a in enumerate("xyz"):
+                row[f"min_{a}"] = None if st["lo"] is None else float(st["lo"][i])
+                row[f"max_{a}"] = None if st["hi"] is None else float(st["hi"][i])
+            rows.append(row)
+        yield pa.RecordBatch.from_pylist(rows, schema=_task_arrow_schema())
+
+    return run
+
+
+def _write_batch(batch, files, stats, handles):
+    enc = pc.dictionary_encode(batch.column("_key"))
+    codes = enc.indices.to_numpy(zero_copy_only=False)
+    names = enc.dictionary.to_pylist()
+    good = batch.column("_good").to_numpy(zero_copy_only=False)
+    ovf = batch.column("_ovf").to_numpy(zero_copy_only=False)
+    pos = pc.fill_null(batch.column("_pos"), -1).to_numpy(zero_copy_only=False)
+    ints = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("ix", "iy", "iz")])
+    dec = np.column_stack([pc.fill_null(batch.column(c), np.nan).to_numpy(zero_copy_only=False) for c in ("_dx", "_dy", "_dz")])
+    order = np.lexsort((pos, codes))
+    codes_sorted = codes[order]
+    starts = np.flatnonzero(np.r_[True, codes_sorted[1:] != codes_sorted[:-1]])
+    ends = np.r_[starts[1:], len(order)]
+    for a, b in zip(starts, ends):
+        rows = order[a:b]
+        key = names[codes_sorted[a]]
+        st = stats.setdefault(key, {"written": 0, "quarantined": 0, "overflow": False, "lo": None, "hi": None})
+        g = rows[good[rows]]
+        st["quarantined"] += len(rows) - len(g)
+        if len(g) == 0:
+            continue
+        if ovf[g].any():
+            st["overflow"] = True
+        lo, hi = dec[g].min(axis=0), dec[g].max(axis=0)
+        st["lo"] = lo if st["lo"] is None else np.minimum(st["lo"], lo)
+        st["hi"] = hi if st["hi"] is None else np.maximum(st["hi"], hi)
+        st["written"] += len(g)
+        if st["overflow"]:
+            continue
+        path, data_offset, reclen = files[key]
+        fd = handles.get(path)
+        if fd is None:
+            fd = handles[path] = os.open(path, os.O_RDWR | os.O_CREAT, 0o644)
+        p = pos[g]
+        # Runs of consecutive positions are written with one call each.
+        breaks = np.flatnonzero(np.diff(p) != 1) + 1
+        for run in np.split(np.arange(len(g)), breaks):
+            rec = np.zeros((len(run), reclen), dtype=np.uint8)
+            rec[:, :12] = ints[g[run]].astype("<i4").view(np.uint8).reshape(len(run), 12)
+            os.pwrite(fd, rec.tobytes(), int(data_offset + p[run[0]] * reclen))
 
 
 def _task_arrow_schema():
@@ -256,32 +274,39 @@ def _with_offsets(headers: DataFrame, points: DataFrame, key_col: str) -> DataFr
 
 
 def _write_records(spark, points, hdr, by_key, key_col, order_col, bucket_size, position_col):
-    files = spark.createDataFrame(
-        [(k, r["_staging"], int(r["_data_offset"])) for k, r in by_key.items()],
-        "_key string, _staging string, _data_offset long",
-    )
-    cols = ["_key", "point_format", "record_length"] + [f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"]
+    files = {k: (r["_staging"], int(r["_data_offset"]), int(r["record_length"])) for k, r in by_key.items()}
+    wanted = spark.createDataFrame([(k,) for k in by_key], "_key string")
+    cols = ["_key"] + [f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"]
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     carry = [position_col] if position_col else order_cols
     q = (
         points.select(F.col(key_col).cast("string").alias("_key"), *carry, "x", "y", "z")
         .join(hdr.select(*cols), "_key")
-        .join(files, "_key")
+        .join(wanted, "_key", "left_semi")
         .transform(quantize)
         .withColumn("_good", finite("x", "y", "z"))
         .withColumn("_ovf", ~F.col("storable"))
         .withColumns({f"i{a}": F.coalesce(F.col(f"i{a}"), F.lit(0).cast("long")) for a in "xyz"})
         .withColumns({f"_d{a}": F.col(f"i{a}") * F.col(f"scale_{a}") + F.col(f"offset_{a}") for a in "xyz"})
-        .withColumnRenamed("record_length", "_reclen")
     )
-    keep = ["_key", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_staging", "_data_offset", "_reclen"]
-    if position_col:
-        good = q.where("_good").withColumn("_pos", F.col(position_col))
-    else:
-        good = number_within(q.where("_good"), ["_key"], order_cols, out="_pos", bucket_size=bucket_size)
-    bad = q.where(~F.col("_good")).withColumn("_pos", F.lit(None).cast("long"))
-    rows = good.select(*keep, "_pos").unionByName(bad.select(*keep, "_pos"))
-    per_task = rows.mapInArrow(_writer_task, _TASK_SCHEMA)
+    keep = ["_key", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_pos"]
+    # The rows are read twice (bucket counts, then numbering), so keep them.
+    q = q.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if position_col:
+            rows = q.withColumn("_pos", F.when(F.col("_good"), F.col(position_col)))
+        else:
+            # Quarantined rows sort after every storable row of their key, so
+            # storable rows get positions 0..n-1; the writer skips the others.
+            ranked = q.withColumn("_bad", (~F.col("_good")).cast("int"))
+            rows = number_within(ranked, ["_key"], ["_bad", *order_cols], out="_pos", bucket_size=bucket_size)
+        _run_writer(rows.select(*keep), files, by_key)
+    finally:
+        q.unpersist()
+
+
+def _run_writer(rows: DataFrame, files: dict, by_key: dict) -> None:
+    per_task = rows.mapInArrow(_writer_task(files), _TASK_SCHEMA)
     agg = per_task.groupBy("key").agg(
         F.sum("written").alias("written"),
         F.sum("quarantined").alias("quarantined"),
