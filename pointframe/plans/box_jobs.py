@@ -14,9 +14,12 @@ broadcasting.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.las_sink import output_root
 from ..sources.tables import distinct_points, file_systems, read_boxes, read_files, read_points
 
 KEY = ["file_id", "point_index"]
@@ -77,14 +80,17 @@ def grid_points(spark: SparkSession, folder: str, systems=("epsg:26911", "epsg:3
     return distinct_points(read_points(spark, folder).select(*KEY, *XYZ)).join(crs, "file_id")
 
 
-def clip_to_boxes_job(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = clip_to_boxes(grid_points(spark, folder), read_boxes(spark, folder))
-    return pairs.select("box_id", *KEY, *XYZ)
+def clip_to_boxes_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every (box, point) pair, each box's points written as its own cloud and read back."""
+    pairs = clip_to_boxes(grid_points(spark, folder), read_boxes(spark, folder)).select("box_id", *KEY, *XYZ)
+    out = os.path.join(output_root(spark, "clip_to_boxes", out_dir), "boxes")
+    write_box_clouds(pairs, out)
+    return spark.read.parquet(out).select(F.col("box_id").cast("long"), *KEY, *XYZ)
 
 
 def write_box_clouds(pairs: DataFrame, out_dir: str) -> None:
     """Write each box's points as its own cloud, one folder per box, in one pass."""
-    pairs.repartition("box_id").write.mode("overwrite").partitionBy("box_id").parquet(out_dir)
+    pairs.write.partitionBy("box_id").parquet(out_dir)
 
 
 def box_point_counts_job(spark: SparkSession, folder: str) -> DataFrame:

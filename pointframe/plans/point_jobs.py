@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from ..operators import points as ops
 from ..operators.numbering import number_globally
 from ..operators.pipeline import run_pipeline
+from ..session import materialize
+from ..sources.las_sink import output_root
 from ..sources.tables import (
     chunk_of,
     check_chunk_size,
@@ -165,14 +167,26 @@ def class_key(c: str = "classification") -> F.Column:
     )
 
 
-def split_by_height_job(spark: SparkSession, folder: str, keys=("low", "mid", "high")) -> DataFrame:
+def split_by_height_job(
+    spark: SparkSession, folder: str, keys=("low", "mid", "high"), out_dir: str | None = None
+) -> DataFrame:
+    """Height branches, each written to its own folder in one pass and read back."""
     pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ))
-    return ops.split(pts, height_key(), keys).select("branch", *KEY, *XYZ)
+    labelled = ops.split(pts, height_key(), keys)
+    out = os.path.join(output_root(spark, "split_by_height", out_dir), "branches")
+    write_branches(labelled, out, keys)
+    return spark.read.parquet(out).select("branch", *KEY, *XYZ)
 
 
-def split_by_class_job(spark: SparkSession, folder: str, keys=("ground", "vegetation", "building")) -> DataFrame:
+def split_by_class_job(
+    spark: SparkSession, folder: str, keys=("ground", "vegetation", "building"), out_dir: str | None = None
+) -> DataFrame:
+    """Class branches, each written to its own folder in one pass and read back."""
     pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ, "classification"))
-    return ops.split(pts, class_key(), keys).select("branch", *KEY, *XYZ, "classification")
+    labelled = ops.split(pts, class_key(), keys)
+    out = os.path.join(output_root(spark, "split_by_class", out_dir), "branches")
+    write_branches(labelled, out, keys)
+    return spark.read.parquet(out).select("branch", *KEY, *XYZ, "classification")
 
 
 def write_branches(labelled: DataFrame, out_dir: str, keys, branch_col: str = "branch") -> None:
@@ -182,7 +196,7 @@ def write_branches(labelled: DataFrame, out_dir: str, keys, branch_col: str = "b
     single scan of the input.  Requested keys without rows still get a
     folder holding an empty Parquet file with the branch schema.
     """
-    labelled.write.mode("overwrite").partitionBy(branch_col).parquet(out_dir)
+    labelled.write.partitionBy(branch_col).parquet(out_dir)
     schema = labelled.drop(branch_col).schema
     spark = labelled.sparkSession
     for k in keys:
@@ -267,6 +281,18 @@ def thin_to_target_count_job(
     return with_step.select("file_id", "points", "step", kept.alias("kept"))
 
 
+def thin_to_target_count_write(
+    spark: SparkSession, folder: str, target: int = 10_000, points_per_chunk: int = 1_000_000, out_dir: str | None = None
+) -> DataFrame:
+    """Find each file's step, write every file's thinned points (one folder per file), return the steps."""
+    steps = materialize(thin_to_target_count_job(spark, folder, target, points_per_chunk))
+    out = output_root(spark, "thin_to_target_count", out_dir)
+    thin_points(spark, folder, steps.where(F.col("step").isNotNull()), points_per_chunk).write.partitionBy(
+        "file_id"
+    ).parquet(os.path.join(out, "thinned"))
+    return steps
+
+
 def thin_points(spark: SparkSession, folder: str, steps: DataFrame, points_per_chunk: int = 1_000_000) -> DataFrame:
     """Each file's points decimated by its own step (``steps``: file_id, step)."""
     pts = chunked_points(spark, folder, points_per_chunk).select(*KEY, "chunk_id", *XYZ)
@@ -305,6 +331,17 @@ def _clip_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def sigma_clip_noise_write(
+    spark: SparkSession, folder: str, points_per_chunk: int = 10_000, out_dir: str | None = None
+) -> DataFrame:
+    """Clip height outliers, write the remaining points as a cleaned cloud, return the removed ones."""
+    removed = materialize(sigma_clip_noise_job(spark, folder, points_per_chunk))
+    out = output_root(spark, "sigma_clip_noise", out_dir)
+    pts = chunked_points(spark, folder, points_per_chunk).where(F.col("z").isNotNull() & ~F.isnan("z"))
+    pts.join(removed.select(*KEY), KEY, "left_anti").drop("chunk_id").write.parquet(os.path.join(out, "cleaned"))
+    return removed
+
+
 def sigma_clip_noise_job(spark: SparkSession, folder: str, points_per_chunk: int = 10_000) -> DataFrame:
     """Points removed by repeated three-sigma clipping of z, per chunk, with the round.
 

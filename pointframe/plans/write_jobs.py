@@ -60,9 +60,12 @@ def _report(spark: SparkSession, results, key_col: str = "file_id") -> DataFrame
 def las_write_report(spark: SparkSession, folder: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write each file's distinct points to ``<file_id>.las``; one report row per file."""
     out = output_root(spark, "las_write", out_dir)
-    pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ))
-    ids = pts.select("file_id").distinct()
-    results = write_las_files(spark, pts, _file_headers(spark, folder, ids), out, overwrite=overwrite)
+    pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ids = pts.select("file_id").distinct()
+        results = write_las_files(spark, pts, _file_headers(spark, folder, ids), out, overwrite=overwrite)
+    finally:
+        pts.unpersist()
     return _report(spark, results)
 
 
@@ -132,7 +135,7 @@ def reproject_shift_thin_write(
     """
     out = output_root(spark, "reproject_shift_thin_write", out_dir)
     systems = file_systems(read_files(spark, folder))
-    cloud = common_grid_points(spark, folder, points_per_chunk)
+    cloud = common_grid_points(spark, folder, points_per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
     kept = (
         cloud.transform(lambda d: ops.translate(d, *shift))
         .transform(lambda d: ops.filter_box(d, min_z=min_z))
@@ -150,8 +153,7 @@ def reproject_shift_thin_write(
             spark, kept, headers, out, overwrite=overwrite, on_exists="skip" if resume else "error"
         )
         report = _report(spark, results)
-        present = distinct_points(read_points(spark, folder).select(*KEY))
-        inputs = present.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_points"))
+        inputs = cloud.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_points"))
         skipped = systems.where(~F.coalesce(F.col("crs").isin(*SUPPORTED_CRS), F.lit(False))).select(
             "file_id", F.lit(None).cast("string").alias("target"), F.lit("skipped_crs").alias("status"),
             F.lit(None).cast("long").alias("point_count"),
@@ -160,12 +162,12 @@ def reproject_shift_thin_write(
             report.select("file_id", "target", F.when(F.col("status") == "target_exists", "already_written").otherwise(F.col("status")).alias("status"), "point_count")
             .unionByName(skipped)
             .join(inputs, "file_id", "left")
-            .select("file_id", "target", "status", F.coalesce("input_points", F.lit(0)).alias("input_points"),
-                    F.col("point_count").alias("output_points"))
+            .select("file_id", "target", "status", "input_points", F.col("point_count").alias("output_points"))
         )
         return materialize(kept), materialize(report)
     finally:
         kept.unpersist()
+        cloud.unpersist()
 
 
 def reproject_shift_thin_write_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

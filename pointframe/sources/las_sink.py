@@ -30,6 +30,7 @@ import os
 import shutil
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -248,8 +249,13 @@ def write_las_files(
     try:
         if by_key:
             _write_records(spark, points, hdr, by_key, key_col, order_col, bucket_size, position_col)
-        for key, r in by_key.items():
-            _publish(r, results, r["_overwrite"])
+        # Publishing is a header write, a flush and a rename per file: I/O
+        # bound, so files are published concurrently, in order per target.
+        by_target: dict = {}
+        for r in by_key.values():
+            by_target.setdefault(r["_target"], []).append(r)
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda rs: [_publish(r, results, r["_overwrite"]) for r in rs], by_target.values()))
     finally:
         shutil.rmtree(staging, ignore_errors=True)
     return [results[r["_key"]] for r in meta]
