@@ -92,9 +92,16 @@ def filter_then_take_chunks_job(
 
 
 def head_points_job(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
-    """The first n points of each file in source order."""
-    pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ))
-    return ops.head_points(pts, n).select(*KEY, "rank", *XYZ)
+    """The first n points of each file in source order.
+
+    Copies of a record share its position, so a dense rank keeps every copy
+    of the first n positions; Spark applies that limit in each map task
+    before any shuffle, and only those few rows are then de-duplicated.
+    """
+    raw = read_points(spark, folder).select(*KEY, *XYZ)
+    first = raw.withColumn("_dr", F.dense_rank().over(Window.partitionBy("file_id").orderBy("point_index")))
+    first = distinct_points(first.where(F.col("_dr") <= F.lit(n)).drop("_dr"))
+    return ops.head_points(first, n).select(*KEY, "rank", *XYZ)
 
 
 def collect_points_job(spark: SparkSession, folder: str) -> DataFrame:
