@@ -152,22 +152,26 @@ def reproject_shift_thin_write(
         results = write_las_files(
             spark, kept, headers, out, overwrite=overwrite, on_exists="skip" if resume else "error"
         )
-        report = _report(spark, results)
-        inputs = cloud.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_points"))
-        skipped = systems.where(~F.coalesce(F.col("crs").isin(*SUPPORTED_CRS), F.lit(False))).select(
-            "file_id", F.lit(None).cast("string").alias("target"), F.lit("skipped_crs").alias("status"),
-            F.lit(None).cast("long").alias("point_count"),
-        )
-        report = (
-            report.select("file_id", "target", F.when(F.col("status") == "target_exists", "already_written").otherwise(F.col("status")).alias("status"), "point_count")
-            .unionByName(skipped)
-            .join(inputs, "file_id", "left")
-            .select("file_id", "target", "status", "input_points", F.col("point_count").alias("output_points"))
+        # The report has one row per file: build it from the writer's results
+        # and the per-file input counts, both small.
+        inputs = {r.file_id: r.n for r in cloud.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        rows = [
+            (int(r["key"]), r["target"], "already_written" if r["status"] == "target_exists" else r["status"],
+             inputs.get(int(r["key"]), 0), r["point_count"])
+            for r in results
+        ]
+        rows += [(r.file_id, None, "skipped_crs", None, None) for r in systems.where(
+            ~F.coalesce(F.col("crs").isin(*SUPPORTED_CRS), F.lit(False))).select("file_id").collect()]
+        report = spark.createDataFrame(
+            rows, "file_id long, target string, status string, input_points long, output_points long"
         )
-        return materialize(kept), materialize(report)
-    finally:
+    except BaseException:
         kept.unpersist()
+        raise
+    finally:
         cloud.unpersist()
+    # The written points stay cached for the caller, who reads them next.
+    return kept, report
 
 
 def reproject_shift_thin_write_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
