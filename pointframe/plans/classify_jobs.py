@@ -1,10 +1,10 @@
-"""Ground classification: learn ground from the survey's own class labels.
+"""Ground classification: learn ground from the points' own class labels.
 
 Features describe a point against its neighbourhood: the point's height
-above a robust local ground level (a low percentile of z in its grid cell),
-the spread of heights in the cell, the point's rank among the cell's
-returns, and the pulse attributes (return number, number of returns,
-intensity).  Cells are square in metres on the common UTM grid; files whose
+above a robust local ground level (a low percentile of z in its grid
+cell), above the cell's median and lowest point, the spread of heights in
+the cell, and the pulse attributes (return number, number of returns,
+whether it is the last return, intensity).  Cells are square in metres on the common UTM grid; files whose
 system is unknown are taken as metric in their own coordinates.  Cell
 statistics are mergeable aggregates, so a dense area costs no more than a
 sparse one.  A gradient-boosted tree model from Spark ML is trained on the

@@ -1,6 +1,6 @@
 """Jobs over the decoded point table, one function per job.
 
-Every job takes the SparkSession and the folder holding the survey tables,
+Every job takes the SparkSession and the folder holding the point-cloud tables,
 reads ``cloud_points`` with its declared schema, keeps each exact repeated
 record once, and applies the point operators.  Chunks are
 ``point_index div points_per_chunk`` within a file, fixed at the source, so
@@ -361,7 +361,7 @@ def sigma_clip_noise_job(spark: SparkSession, folder: str, points_per_chunk: int
     return pts.groupBy("file_id", "chunk_id").applyInPandas(_clip_chunk, schema)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns, for testing the jobs against an independent engine.
 
 DISTINCT_POINTS_SQL = "SELECT DISTINCT ON (file_id, point_index) * FROM cloud_points"

@@ -8,7 +8,7 @@ seeks to its first record, reads its bytes in one request and turns the
 stored integers into coordinates with NumPy.  Records are always stepped by
 the header's record length, so extra bytes per record are skipped.
 
-Point and chunk numbers follow the reference semantics of a chunked read:
+Point and chunk numbers follow the semantics of a chunked read:
 ``point_id`` is the 0-based record position and
 ``chunk_id = point_id div points_per_chunk``.  When a folder is read as one
 cloud (``continuous=True``) both numbers continue from file to file in name

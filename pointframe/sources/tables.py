@@ -1,6 +1,6 @@
-"""Readers for the survey tables, with declared schemas.
+"""Readers for the point-cloud tables, with declared schemas.
 
-The survey arrives as four Parquet tables: header scans of point-cloud files
+The data arrives as four Parquet tables: header scans of point-cloud files
 (``cloud_files``), decoded point records (``cloud_points``), areas of interest
 (``clip_boxes``) and submitted command-line runs (``run_requests``).  Every
 reader here takes the folder that holds them and declares the schema instead
@@ -90,7 +90,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one survey table from ``folder`` with its declared schema."""
+    """Read one table from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the survey tables in DuckDB."""
+"""Shared fixtures: one local Spark session and the point-cloud tables in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against straightforward pandas/NumPy
+"""Jobs without SQL of their own, checked against straightforward pandas/NumPy
 versions over the same tables, exact round trips, or stated error bounds."""
 
 from __future__ import annotations
