@@ -41,14 +41,15 @@ HEADER_COLS = ["version", "point_format", "record_length", "scale_x", "scale_y",
 
 def las_quantize_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored integers of every point under its file's scale and offset."""
-    files = latest_scans(read_files(spark, folder)).where(F.col("signature") == "LASF")
+    scale_offset = [f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"]
+    files = latest_scans(read_files(spark, folder), ["signature", *scale_offset]).where(F.col("signature") == "LASF")
     pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ))
     q = pts.join(files.select("file_id", *[f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"]), "file_id")
     return quantize(q).select(*KEY, "ix", "iy", "iz", "storable")
 
 
 def _file_headers(spark: SparkSession, folder: str, file_ids: DataFrame) -> DataFrame:
-    latest = latest_scans(read_files(spark, folder)).select("file_id", *HEADER_COLS)
+    latest = latest_scans(read_files(spark, folder), HEADER_COLS).select("file_id", *HEADER_COLS)
     return file_ids.join(latest, "file_id", "left").withColumn("target", F.concat(F.col("file_id").cast("string"), F.lit(".las")))
 
 

@@ -158,15 +158,16 @@ def normalized_crs(col: Column | str) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def latest_scans(files: DataFrame) -> DataFrame:
+def latest_scans(files: DataFrame, cols=None) -> DataFrame:
     """Each file's header scan with the latest ``scanned_at``.
 
     Rows equal in (file_id, scanned_at) are copies, so the latest scan is
     unique.  ``max_by`` over a struct is an ordinary aggregate: it combines
     map-side, so a file that is rescanned very often costs no more than any
-    other, and no per-file sort is needed.
+    other, and no per-file sort is needed.  ``cols`` limits the columns
+    carried (and read from the scan); by default all of them.
     """
-    cols = [c for c in files.columns if c != "file_id"]
+    cols = [c for c in (cols or files.columns) if c != "file_id"]
     latest = files.groupBy("file_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("scanned_at")).alias("_scan")
     )
@@ -175,7 +176,7 @@ def latest_scans(files: DataFrame) -> DataFrame:
 
 def file_systems(files: DataFrame) -> DataFrame:
     """(file_id, crs) of each file's latest scan, crs normalised."""
-    return latest_scans(files).select("file_id", normalized_crs("crs").alias("crs"))
+    return latest_scans(files, ["crs"]).select("file_id", normalized_crs("crs").alias("crs"))
 
 
 def readable_files(files: DataFrame) -> DataFrame:
