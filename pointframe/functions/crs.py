@@ -296,13 +296,49 @@ def _fence(df: DataFrame, cols) -> DataFrame:
     return df.select(F.inline(packed)).select(*df.columns) if others or cols else df
 
 
+def reproject_with_pyproj(df: DataFrame, from_crs: str, to_crs: str, x: str = "x", y: str = "y", always_xy: bool = False) -> DataFrame:
+    """Reproject through the optional pyproj package, one transformer per task.
+
+    For systems the column expressions do not cover.  Arrow batches are
+    transformed in each partition without a shuffle; points pyproj cannot
+    transform become infinite, as pyproj reports them.
+    """
+    try:
+        import pyproj
+    except ImportError as exc:
+        raise ValueError(f"reprojection from {from_crs} to {to_crs} needs the optional pyproj package") from exc
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    # Fail while the plan is built, not in the tasks, for unknown systems.
+    for name in (from_crs, to_crs):
+        pyproj.CRS.from_user_input(name)
+    names = list(df.columns)
+
+    def run(batches):
+        tr = pyproj.Transformer.from_crs(from_crs, to_crs, always_xy=always_xy)
+        for batch in batches:
+            xs = pc.fill_null(batch.column(x), np.nan).to_numpy(zero_copy_only=False)
+            ys = pc.fill_null(batch.column(y), np.nan).to_numpy(zero_copy_only=False)
+            ox, oy = tr.transform(xs, ys)
+            cols = [batch.column(n) for n in names]
+            cols[names.index(x)] = pa.array(np.asarray(ox, dtype=np.float64), mask=batch.column(x).is_null().to_numpy(zero_copy_only=False))
+            cols[names.index(y)] = pa.array(np.asarray(oy, dtype=np.float64), mask=batch.column(y).is_null().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return df.mapInArrow(run, df.schema)
+
+
 def reproject(df: DataFrame, from_crs: str, to_crs: str, x: str = "x", y: str = "y", always_xy: bool = False) -> DataFrame:
     """Reproject the x and y columns from ``from_crs`` to ``to_crs``.
 
     Axis order follows each system's own definition (latitude first for
     geographic systems) unless ``always_xy`` is set, in which case geographic
-    input and output put longitude in x.
+    input and output put longitude in x.  Systems outside the native set go
+    through pyproj when it is installed.
     """
+    if not (is_supported(from_crs) and is_supported(to_crs)):
+        return reproject_with_pyproj(df, from_crs, to_crs, x, y, always_xy)
     s, d = parse_crs(from_crs), parse_crs(to_crs)
     if s.same_grid(d) and not always_xy:
         return df

@@ -57,6 +57,34 @@ def from_table(
     )
 
 
+def from_array(spark, array, points_per_chunk: int = 1_000_000, file_id: int = 0) -> DataFrame:
+    """A chunked cloud from an in-memory (n, 3) array of x, y, z.
+
+    The array is distributed once with ``createDataFrame``; positions are
+    the row numbers, so chunks are consecutive runs of rows.
+    """
+    check_chunk_size(points_per_chunk)
+    arr = np.asarray(array, dtype=np.float64)
+    if arr.ndim != 2 or arr.shape[1] != 3:
+        raise ValueError(f"expected an (n, 3) array, got shape {arr.shape}")
+    table = pa.table(
+        {
+            "file_id": pa.array(np.full(len(arr), file_id, dtype=np.int64)),
+            "point_index": pa.array(np.arange(len(arr), dtype=np.int64)),
+            "x": pa.array(arr[:, 0]), "y": pa.array(arr[:, 1]), "z": pa.array(arr[:, 2]),
+        }
+    )
+    df = spark.createDataFrame(table.to_pandas()) if len(arr) else spark.createDataFrame(
+        [], "file_id long, point_index long, x double, y double, z double"
+    )
+    return df.withColumn("chunk_id", chunk_of("point_index", points_per_chunk))
+
+
+def count_points(df: DataFrame) -> int:
+    """Number of points in a cloud."""
+    return df.count()
+
+
 def _bound(value, name: str) -> float:
     v = float(value)
     if math.isnan(v):

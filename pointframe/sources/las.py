@@ -302,12 +302,23 @@ def check_headers(headers: DataFrame, allow_compressed: bool | None = None) -> N
             )
 
 
+def las_point_count(spark: SparkSession, path: str) -> int:
+    """Total point count the headers of the LAS files under ``path`` claim (no records read)."""
+    return read_las_headers(spark, path).agg(F.coalesce(F.sum("point_count"), F.lit(0))).first()[0]
+
+
+def head_las(spark: SparkSession, path: str, n: int = 100, points_per_chunk: int = 1_000_000) -> DataFrame:
+    """The first ``n`` points of each file, reading only the record ranges that hold them."""
+    return read_las(spark, path, points_per_chunk, max_points=n).where(F.col("point_id") < n)
+
+
 def read_las(
     spark: SparkSession,
     path: str,
     points_per_chunk: int = 1_000_000,
     records_per_task: int = 2_000_000,
     continuous: bool = False,
+    max_points: int | None = None,
 ) -> DataFrame:
     """Read the LAS/LAZ files under ``path`` as one row per point record.
 
@@ -322,6 +333,11 @@ def read_las(
     try:
         check_headers(headers)
         plan = plan_ranges(headers, points_per_chunk, records_per_task, continuous)
+        if max_points is not None:
+            # Only ranges that start below the first max_points records of their file.
+            plan = plan.where(F.col("first") < F.lit(max_points)).withColumn(
+                "count", F.least(F.col("count"), F.lit(max_points) - F.col("first"))
+            )
         rows = plan.collect()
     finally:
         headers.unpersist()

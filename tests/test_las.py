@@ -179,3 +179,13 @@ def test_directory_name_order_with_spaces(spark, folder):
     hand_built_las(os.path.join(sub, "ä 1.las"), 2, 0, 20, [(1, 1, 1)], (1.0,) * 3, (0.0,) * 3)
     got = read_las(spark, sub).select("path", "x").collect()
     assert len(got) == 1 and got[0].x == 1.0
+
+
+def test_head_reads_only_needed_ranges_and_counts(spark, folder):
+    from pointframe.sources.las import head_las, las_point_count
+
+    hand_built_las(os.path.join(folder, "big.las"), 2, 0, 20, [(i, 0, 0) for i in range(50)], (1.0,) * 3, (0.0,) * 3)
+    hand_built_las(os.path.join(folder, "small.las"), 2, 0, 20, [(i, 1, 0) for i in range(3)], (1.0,) * 3, (0.0,) * 3)
+    assert las_point_count(spark, folder) == 53
+    head = head_las(spark, folder, n=5)
+    assert sorted((r.y, r.point_id) for r in head.collect()) == [(0.0, i) for i in range(5)] + [(1.0, i) for i in range(3)]

@@ -120,15 +120,12 @@ def test_map_points_swap_keeps_nulls_and_nans(spark):
 
 
 def test_map_chunks_sees_whole_ordered_chunks(edge):
-    seen = []
-
     def first_minus(a):
         return a - a[0]
 
     out = ops.map_chunks(edge, first_minus).orderBy("chunk_id", "pos").collect()
     assert [r.pos for r in out if r.chunk_id == 0] == [0, 1, 2, 3]
     assert out[0].x == 0.0 and out[1].z == 3.0 and out[4].z == 0.0
-    assert seen == []
 
 
 def test_to_numpy_is_ordered_and_empty_safe(edge):
@@ -155,3 +152,28 @@ def test_pipeline_resolves_before_work(edge):
     steps = parse_stage_list(" TRANSLATE=0,0,1  filter=-inf,-inf,4 decimate=2 ")
     out = run_pipeline(edge, steps)
     assert ids(out) == [1, 5, 7]
+
+
+def test_from_array_chunks_consecutive_rows(spark):
+    arr = np.random.default_rng(42).standard_normal((1000, 3))
+    cloud = ops.from_array(spark, arr, points_per_chunk=100)
+    assert ops.count_points(cloud) == 1000
+    rows = cloud.orderBy("point_index").collect()
+    assert [r.chunk_id for r in rows[:101:50]] == [0, 0, 1]
+    assert np.array_equal(ops.to_numpy(cloud), arr)
+
+
+def test_demo_chain_matches_numpy_model(spark):
+    """Decimate by 2 per chunk of 100, box filter, translate, scale, swap x and y."""
+    arr = np.random.default_rng(42).standard_normal((1000, 3))
+    model = np.concatenate([arr[i:i + 100][::2] for i in range(0, 1000, 100)])
+    keep = (model[:, 0] >= -1) & (model[:, 1] <= 2)
+    model = (model[keep] + [-1, 1, 0.5]) * [2, 1, 3]
+    model = model[:, [1, 0, 2]]
+    cloud = ops.from_array(spark, arr, points_per_chunk=100)
+    out = (cloud.transform(lambda d: ops.decimate(d, 2))
+           .transform(lambda d: ops.filter_box(d, min_x=-1, max_y=2))
+           .transform(lambda d: ops.translate(d, -1, 1, 0.5))
+           .transform(lambda d: ops.scale(d, 2, 1, 3)))
+    out = ops.map_points(out, lambda a: a[:, [1, 0, 2]])
+    assert np.allclose(ops.to_numpy(out), model, rtol=0, atol=1e-12)
