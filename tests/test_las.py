@@ -189,3 +189,18 @@ def test_head_reads_only_needed_ranges_and_counts(spark, folder):
     assert las_point_count(spark, folder) == 53
     head = head_las(spark, folder, n=5)
     assert sorted((r.y, r.point_id) for r in head.collect()) == [(0.0, i) for i in range(5)] + [(1.0, i) for i in range(3)]
+
+
+def test_command_line_translate_and_refuse(spark, folder):
+    from pointframe.cli import run
+
+    src, dst = os.path.join(folder, "a.las"), os.path.join(folder, "b.las")
+    hand_built_las(src, 2, 0, 20, [(i, 2 * i, 3 * i) for i in range(40)], (0.01,) * 3, (500000.0, 3800000.0, 0.0))
+    out = run(spark, src, dst, ["translate=2,1,4", "decimate=2"], points_per_chunk=10)
+    assert (out["input_points"], out["output_points"]) == (40, 20)
+    back = read_las(spark, dst).orderBy("point_id").collect()
+    assert abs(back[1].x - (500000.0 + 0.02 + 2)) < 1e-6 and abs(back[1].z - (0.06 + 4)) < 1e-6
+    with pytest.raises(FileExistsError):
+        run(spark, src, dst, ["translate=2,1,4"])
+    with pytest.raises(ValueError):
+        run(spark, src, os.path.join(folder, "c.las"), ["smooth=3"])
