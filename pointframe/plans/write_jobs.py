@@ -90,14 +90,15 @@ def translate_write(
     try:
         ids = moved.select("file_id").distinct()
         results = write_las_files(spark, moved, _file_headers(spark, folder, ids), out, overwrite=overwrite)
-        report = _report(spark, results)
-        inputs = moved.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_points"))
-        report = report.join(inputs, "file_id", "left").select(
-            "file_id", "target", "status", "input_points", F.col("point_count").alias("output_points"), "quarantined"
+        inputs = {r.file_id: r.n for r in moved.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        report = spark.createDataFrame(
+            [(int(r["key"]), r["target"], r["status"], inputs.get(int(r["key"]), 0), r["point_count"], r["quarantined"])
+             for r in results],
+            "file_id long, target string, status string, input_points long, output_points long, quarantined long",
         )
-        written = report.where(F.col("status") == "written").select("file_id")
-        kept = moved.where(finite(*XYZ)).join(written, "file_id", "left_semi").select(*KEY, *XYZ)
-        return materialize(kept), materialize(report)
+        written = [int(r["key"]) for r in results if r["status"] == "written"]
+        kept = moved.where(finite(*XYZ) & F.col("file_id").isin(written)).select(*KEY, *XYZ)
+        return materialize(kept), report
     finally:
         moved.unpersist()
 
@@ -166,13 +167,11 @@ def reproject_shift_thin_write(
         report = spark.createDataFrame(
             rows, "file_id long, target string, status string, input_points long, output_points long"
         )
-    except BaseException:
-        kept.unpersist()
-        raise
+        kept_out = materialize(kept)
     finally:
+        kept.unpersist()
         cloud.unpersist()
-    # The written points stay cached for the caller, who reads them next.
-    return kept, report
+    return kept_out, report
 
 
 def reproject_shift_thin_write_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
