@@ -64,7 +64,7 @@ def las_write_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ids = pts.select("file_id").distinct()
-        results = write_las_files(spark, pts, _file_headers(spark, folder, ids), out, overwrite=overwrite)
+        results = write_las_files(spark, pts, _file_headers(spark, folder, ids), out, overwrite=overwrite, cache_input=False)
     finally:
         pts.unpersist()
     return _report(spark, results)
@@ -89,7 +89,9 @@ def translate_write(
     moved = ops.translate(pts, *shift).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ids = moved.select("file_id").distinct()
-        results = write_las_files(spark, moved, _file_headers(spark, folder, ids), out, overwrite=overwrite)
+        results = write_las_files(
+            spark, moved, _file_headers(spark, folder, ids), out, overwrite=overwrite, cache_input=False
+        )
         inputs = {r.file_id: r.n for r in moved.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         report = spark.createDataFrame(
             [(int(r["key"]), r["target"], r["status"], inputs.get(int(r["key"]), 0), r["point_count"], r["quarantined"])
@@ -152,7 +154,7 @@ def reproject_shift_thin_write(
              "crs": F.lit("epsg:26911")}
         )
         results = write_las_files(
-            spark, kept, headers, out, overwrite=overwrite, on_exists="skip" if resume else "error"
+            spark, kept, headers, out, overwrite=overwrite, on_exists="skip" if resume else "error", cache_input=False
         )
         # The report has one row per file: build it from the writer's results
         # and the per-file input counts, both small.

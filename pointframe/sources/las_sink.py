@@ -26,6 +26,7 @@ positional writes (a local disk in local mode, or a shared POSIX mount).
 
 from __future__ import annotations
 
+import math
 import os
 import shutil
 import uuid
@@ -201,6 +202,7 @@ def write_las_files(
     bucket_size: int = 1 << 20,
     position_col: str | None = None,
     publish_order: Sequence[str] | None = None,
+    cache_input: bool = True,
 ) -> list[dict]:
     """Write each key's points to its own uncompressed LAS file.
 
@@ -219,17 +221,21 @@ def write_las_files(
     minimum over the key's finite points, rounded down to a whole multiple of
     1000 scale steps.  A boolean ``overwrite`` column in ``headers``
     overrides the argument per file; ``publish_order`` orders publication
-    when several keys share a target, so the last one wins.
+    when several keys share a target, so the last one wins.  Set
+    ``cache_input`` to False when ``points`` is already cached.
 
     An existing target raises ``FileExistsError`` unless ``overwrite`` is set
     (or is reported when ``on_exists="skip"``); the check happens before any
     point is read, and again right before publishing.
     """
-    hdr = _with_offsets(headers, points, key_col)
-    hdr = header_defaults(hdr).withColumn("_key", F.col(key_col).cast("string"))
+    offsets = [f"offset_{a}" for a in "xyz"]
+    given = headers.withColumns({c: F.col(c) if c in headers.columns else F.lit(None).cast("double") for c in offsets})
+    hdr = header_defaults(given.withColumns({f"_given_{c}": F.col(c) for c in offsets}))
+    hdr = hdr.withColumn("_key", F.col(key_col).cast("string"))
     if publish_order:
         hdr = hdr.orderBy(*publish_order)
     meta = [r.asDict() for r in hdr.collect()]
+    _derive_offsets(points, key_col, meta)
     staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
     by_key = {}
     results = {}
@@ -248,7 +254,7 @@ def write_las_files(
     os.makedirs(staging, exist_ok=True)
     try:
         if by_key:
-            _write_records(spark, points, hdr, by_key, key_col, order_col, bucket_size, position_col)
+            _write_records(spark, points, by_key, key_col, order_col, bucket_size, position_col, cache_input)
         # Publishing is a header write, a flush and a rename per file: I/O
         # bound, so files are published concurrently, in order per target.
         by_target: dict = {}
@@ -261,34 +267,44 @@ def write_las_files(
     return [results[r["_key"]] for r in meta]
 
 
-def _with_offsets(headers: DataFrame, points: DataFrame, key_col: str) -> DataFrame:
-    offsets = [f"offset_{a}" for a in "xyz"]
-    if all(c in headers.columns for c in offsets) and headers.where(
-        " or ".join(f"{c} is null" for c in offsets)
-    ).limit(1).count() == 0:
-        return headers
-    mins = points.where(finite("x", "y", "z")).groupBy(key_col).agg(*[F.min(a).alias(f"_min_{a}") for a in "xyz"])
-    out = headers.join(mins, key_col, "left")
-    fill = {}
-    for a in "xyz":
-        scale = F.coalesce(F.col(f"scale_{a}"), F.lit(0.01)) if f"scale_{a}" in headers.columns else F.lit(0.01)
-        step = scale * 1000
-        derived = F.coalesce(F.floor(F.col(f"_min_{a}") / step) * step, F.lit(0.0))
-        have = F.col(f"offset_{a}") if f"offset_{a}" in headers.columns else F.lit(None).cast("double")
-        fill[f"offset_{a}"] = F.coalesce(have, derived)
-    return out.withColumns(fill).drop(*[f"_min_{a}" for a in "xyz"])
+def _derive_offsets(points: DataFrame, key_col: str, meta: list[dict]) -> None:
+    """Fill offsets the headers left null from each key's minimum over its finite points.
+
+    One aggregate over the points, for the keys that need it; the result is
+    one row per such key.
+    """
+    need = [r for r in meta if any(r[f"_given_offset_{a}"] is None for a in "xyz")]
+    if not need:
+        return
+    keys = [r["_key"] for r in need]
+    mins = (
+        points.where(finite("x", "y", "z"))
+        .select(F.col(key_col).cast("string").alias("_key"), "x", "y", "z")
+        .where(F.col("_key").isin(keys))
+        .groupBy("_key")
+        .agg(*[F.min(a).alias(a) for a in "xyz"])
+        .collect()
+    )
+    lows = {m["_key"]: m for m in mins}
+    for r in need:
+        low = lows.get(r["_key"])
+        for a in "xyz":
+            if r[f"_given_offset_{a}"] is None:
+                step = r[f"scale_{a}"] * 1000
+                r[f"offset_{a}"] = math.floor(low[a] / step) * step if low is not None else 0.0
 
 
-def _write_records(spark, points, hdr, by_key, key_col, order_col, bucket_size, position_col):
+def _write_records(spark, points, by_key, key_col, order_col, bucket_size, position_col, cache_input):
     files = {k: (r["_staging"], int(r["_data_offset"]), int(r["record_length"])) for k, r in by_key.items()}
-    wanted = spark.createDataFrame([(k,) for k in by_key], "_key string")
     cols = ["_key"] + [f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"]
+    # One row per file to write, small: joined by broadcast.
+    hdr = spark.createDataFrame([tuple(r[c] for c in cols) for r in by_key.values()],
+                                "_key string, " + ", ".join(f"{c} double" for c in cols[1:]))
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     carry = [position_col] if position_col else order_cols
     q = (
         points.select(F.col(key_col).cast("string").alias("_key"), *carry, "x", "y", "z")
-        .join(hdr.select(*cols), "_key")
-        .join(wanted, "_key", "left_semi")
+        .join(F.broadcast(hdr), "_key")
         .transform(quantize)
         .withColumn("_good", finite("x", "y", "z"))
         .withColumn("_ovf", ~F.col("storable"))
@@ -296,8 +312,10 @@ def _write_records(spark, points, hdr, by_key, key_col, order_col, bucket_size,
         .withColumns({f"_d{a}": F.col(f"i{a}") * F.col(f"scale_{a}") + F.col(f"offset_{a}") for a in "xyz"})
     )
     keep = ["_key", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_pos"]
-    # The rows are read twice (bucket counts, then numbering), so keep them.
-    q = q.persist(StorageLevel.MEMORY_AND_DISK)
+    # The rows are read twice (bucket counts, then numbering), so keep them
+    # unless the input is cached already.
+    if cache_input:
+        q = q.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if position_col:
             rows = q.withColumn("_pos", F.when(F.col("_good"), F.col(position_col)))
