@@ -371,56 +371,35 @@ def reproject_by_column(
 
     ``crs_col`` holds normalised names (see ``normalized_crs``); rows whose
     system is not among ``systems`` get null x and y, so callers filter them
-    out first.  Rows already on the target grid pass through unchanged.  Each
-    formula is guarded by its rows' system, so a row pays only for its own
-    conversion, all within generated code and without a shuffle.
+    out first.  Rows already on the target grid pass through unchanged.
+
+    Rows are split by source grid and each part gets the plain, unguarded
+    formula for its own conversion; the parts are then put back together
+    with a union.  The parts read the same upstream rows (Spark reuses the
+    shared exchange), and each conversion stays a compact block of
+    generated code.
     """
     d = parse_crs(to_crs)
-    parsed = {name: parse_crs(name) for name in systems}
     crs = F.col(crs_col)
-    xin, yin = F.col(x), F.col(y)
-    cur = df
-    names: list[str] = []
-    lat_cases, lon_cases = [], []
-    out_x_cases, out_y_cases = [], []
-    passthrough = [n for n, s in parsed.items() if s.same_grid(d)]
-    convert = [n for n, s in parsed.items() if not s.same_grid(d)]
-    for i, name in enumerate(convert):
-        s = parsed[name]
-        if s.kind == "geographic":
-            lat_cases.append((crs == name, xin))
-            lon_cases.append((crs == name, yin))
-            continue
-        m = SparkMath(cur, f"_g{i}_", guard=crs == name)
-        lat, lon = to_geographic(m, s, xin, yin)
-        cur = m.df
-        names += m.names
-        lat_cases.append((crs == name, lat))
-        lon_cases.append((crs == name, lon))
-
-    def case(cases):
-        expr = None
-        for cond, val in cases:
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        return expr if expr is not None else F.lit(None).cast("double")
-
-    if convert:
-        cur = cur.withColumns({"_lat": case(lat_cases), "_lon": case(lon_cases)})
-        names += ["_lat", "_lon"]
-        need = crs.isin(convert)
-        m = SparkMath(cur, "_t_", guard=need)
-        tx, ty = from_geographic(m, d, F.col("_lat"), F.col("_lon"))
-        cur = m.df
-        names += m.names
-        out_x_cases.append((need, tx))
-        out_y_cases.append((need, ty))
-    if passthrough:
-        keep = crs.isin(passthrough)
-        out_x_cases.insert(0, (keep, xin))
-        out_y_cases.insert(0, (keep, yin))
-    ox, oy = case(out_x_cases), case(out_y_cases)
-    if lon_first and d.kind == "geographic":
-        ox, oy = oy, ox
-    cur = cur.withColumns({"_ox": ox, "_oy": oy})
-    cur = cur.withColumns({x: F.col("_ox"), y: F.col("_oy")}).drop(*names, "_ox", "_oy")
-    return _fence(cur, [x, y])
+    groups: dict = {}
+    for name in systems:
+        s = parse_crs(name)
+        key = next((k for k in groups if parse_crs(k).same_grid(s)), name)
+        groups.setdefault(key, []).append(name)
+    parts = []
+    for rep, names in groups.items():
+        part = df.where(crs.isin(*names))
+        s = parse_crs(rep)
+        if s.same_grid(d):
+            if lon_first and d.kind == "geographic":
+                part = part.withColumns({x: F.col(y), y: F.col(x)})
+            parts.append(part)
+        else:
+            parts.append(reproject(part, rep, d.name, x, y, always_xy=lon_first and d.kind == "geographic"))
+    other = df.where(~F.coalesce(crs.isin(*systems), F.lit(False))).withColumns(
+        {x: F.lit(None).cast("double"), y: F.lit(None).cast("double")}
+    )
+    out = other
+    for part in parts:
+        out = out.unionByName(part)
+    return out
