@@ -366,6 +366,7 @@ def reproject_by_column(
     x: str = "x",
     y: str = "y",
     lon_first: bool = False,
+    per_part=None,
 ) -> DataFrame:
     """Reproject every row from the system named in ``crs_col`` to ``to_crs``.
 
@@ -377,7 +378,9 @@ def reproject_by_column(
     formula for its own conversion; the parts are then put back together
     with a union.  The parts read the same upstream rows (Spark reuses the
     shared exchange), and each conversion stays a compact block of
-    generated code.
+    generated code.  ``per_part`` (a DataFrame function) is applied to every
+    part before the union; per-file work such as a per-chunk window then
+    keeps the partitioning of the input instead of shuffling the union.
     """
     d = parse_crs(to_crs)
     crs = F.col(crs_col)
@@ -399,6 +402,8 @@ def reproject_by_column(
     other = df.where(~F.coalesce(crs.isin(*systems), F.lit(False))).withColumns(
         {x: F.lit(None).cast("double"), y: F.lit(None).cast("double")}
     )
+    if per_part is not None:
+        other, parts = per_part(other), [per_part(p) for p in parts]
     out = other
     for part in parts:
         out = out.unionByName(part)

@@ -109,12 +109,21 @@ def cli_translate_write_job(spark: SparkSession, folder: str, out_dir: str | Non
     return translate_write(spark, folder, (2.0, 1.0, 4.0), out_dir)[0]
 
 
-def common_grid_points(spark: SparkSession, folder: str, points_per_chunk: int | None = None, target: str = "epsg:26911") -> DataFrame:
-    """Distinct points of supported files, reprojected to ``target``, with their system."""
+def common_grid_points(
+    spark: SparkSession, folder: str, points_per_chunk: int | None = None, target: str = "epsg:26911", per_part=None,
+    points: DataFrame | None = None,
+) -> DataFrame:
+    """Distinct points of supported files, reprojected to ``target``, with their system.
+
+    ``per_part`` is applied to each source-system part before they are
+    combined (see ``reproject_by_column``); ``points`` may hold the distinct
+    points already.
+    """
     crs = file_systems(read_files(spark, folder)).where(F.col("crs").isin(*SUPPORTED_CRS))
-    raw = read_points(spark, folder).select(*KEY, *XYZ)
-    pts = distinct_points_by_chunk(raw, points_per_chunk) if points_per_chunk else distinct_points(raw)
-    return reproject_by_column(pts.join(crs, "file_id"), "crs", target)
+    if points is None:
+        raw = read_points(spark, folder).select(*KEY, *XYZ)
+        points = distinct_points_by_chunk(raw, points_per_chunk) if points_per_chunk else distinct_points(raw)
+    return reproject_by_column(points.join(crs, "file_id"), "crs", target, per_part=per_part)
 
 
 def reproject_shift_thin_write(
@@ -139,13 +148,20 @@ def reproject_shift_thin_write(
     """
     out = output_root(spark, "reproject_shift_thin_write", out_dir)
     systems = file_systems(read_files(spark, folder))
-    cloud = common_grid_points(spark, folder, points_per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = (
-        cloud.transform(lambda d: ops.translate(d, *shift))
-        .transform(lambda d: ops.filter_box(d, min_z=min_z))
-        .transform(lambda d: ops.decimate(d, step))
-        .select(*KEY, *XYZ)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    raw = read_points(spark, folder).select(*KEY, *XYZ)
+    # Distinct points, partitioned by chunk; kept for the input counts too.
+    cloud = distinct_points_by_chunk(raw, points_per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def shift_filter_thin(part: DataFrame) -> DataFrame:
+        return (
+            part.transform(lambda d: ops.translate(d, *shift))
+            .transform(lambda d: ops.filter_box(d, min_z=min_z))
+            .transform(lambda d: ops.decimate(d, step))
+            .select(*KEY, *XYZ)
+        )
+
+    kept = common_grid_points(spark, folder, points_per_chunk, per_part=shift_filter_thin, points=cloud).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
     try:
         ids = systems.where(F.col("crs").isin(*SUPPORTED_CRS)).select("file_id")
