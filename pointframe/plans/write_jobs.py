@@ -98,8 +98,8 @@ def translate_write(
              for r in results],
             "file_id long, target string, status string, input_points long, output_points long, quarantined long",
         )
-        written = [int(r["key"]) for r in results if r["status"] == "written"]
-        kept = moved.where(finite(*XYZ) & F.col("file_id").isin(written)).select(*KEY, *XYZ)
+        written = spark.createDataFrame([(int(r["key"]),) for r in results if r["status"] == "written"], "file_id long")
+        kept = moved.where(finite(*XYZ)).join(written, "file_id", "left_semi").select(*KEY, *XYZ)
         return materialize(kept), report
     finally:
         moved.unpersist()

@@ -61,7 +61,7 @@ RESULT_SCHEMA = T.StructType(
 
 _TASK_SCHEMA = T.StructType(
     [
-        T.StructField("key", T.StringType()),
+        T.StructField("fidx", T.LongType()),
         T.StructField("written", T.LongType()),
         T.StructField("quarantined", T.LongType()),
         T.StructField("overflow", T.BooleanType()),
@@ -113,11 +113,12 @@ def _data_offset(version: str, crs: str | None) -> int:
     return HEADER_SIZE[int(version.split(".")[1])] + len(_geokey_vlr(crs))
 
 
-def _writer_task(files: dict):
-    """Task function: write runs of consecutive records; report per-key counts and bounds.
+def _writer_task(staging: str):
+    """Task function: write runs of consecutive records; report per-file counts and bounds.
 
-    ``files`` maps each key to (staging path, first record offset, record
-    length); it has one entry per output file.
+    Every row carries its file's index (``_fidx``), the byte offset of the
+    file's first record and the record length, so tasks need nothing but the
+    staging folder: file ``i`` is ``<staging>/<i>.las``.
     """
 
     def run(batches):
@@ -125,13 +126,13 @@ def _writer_task(files: dict):
         handles: dict = {}
         try:
             for batch in batches:
-                _write_batch(batch, files, stats, handles)
+                _write_batch(batch, staging, stats, handles)
         finally:
             for fd in handles.values():
                 os.close(fd)
         rows = []
-        for key, st in stats.items():
-            row = {"key": key, "written": st["written"], "quarantined": st["quarantined"], "overflow": st["overflow"]}
+        for fidx, st in stats.items():
+            row = {"fidx": fidx, "written": st["written"], "quarantined": st["quarantined"], "overflow": st["overflow"]}
             for i, a in enumerate("xyz"):
                 row[f"min_{a}"] = None if st["lo"] is None else float(st["lo"][i])
                 row[f"max_{a}"] = None if st["hi"] is None else float(st["hi"][i])
@@ -141,22 +142,28 @@ def _writer_task(files: dict):
     return run
 
 
-def _write_batch(batch, files, stats, handles):
-    enc = pc.dictionary_encode(batch.column("_key"))
-    codes = enc.indices.to_numpy(zero_copy_only=False)
-    names = enc.dictionary.to_pylist()
-    good = batch.column("_good").to_numpy(zero_copy_only=False)
-    ovf = batch.column("_ovf").to_numpy(zero_copy_only=False)
-    pos = pc.fill_null(batch.column("_pos"), -1).to_numpy(zero_copy_only=False)
-    ints = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("ix", "iy", "iz")])
-    dec = np.column_stack([pc.fill_null(batch.column(c), np.nan).to_numpy(zero_copy_only=False) for c in ("_dx", "_dy", "_dz")])
-    order = np.lexsort((pos, codes))
-    codes_sorted = codes[order]
-    starts = np.flatnonzero(np.r_[True, codes_sorted[1:] != codes_sorted[:-1]])
+def staging_file(staging: str, fidx: int) -> str:
+    return os.path.join(staging, f"{int(fidx):09d}.las")
+
+
+def _write_batch(batch, staging, stats, handles):
+    def col(name, fill=None):
+        c = batch.column(name)
+        return (pc.fill_null(c, fill) if fill is not None else c).to_numpy(zero_copy_only=False)
+
+    fidx = col("_fidx")
+    doff, reclen = col("_doff"), col("_reclen")
+    good, ovf = col("_good").astype(bool), col("_ovf").astype(bool)
+    pos = col("_pos", -1)
+    ints = np.column_stack([col(c) for c in ("ix", "iy", "iz")])
+    dec = np.column_stack([col(c, np.nan) for c in ("_dx", "_dy", "_dz")])
+    order = np.lexsort((pos, fidx))
+    f_sorted = fidx[order]
+    starts = np.flatnonzero(np.r_[True, f_sorted[1:] != f_sorted[:-1]])
     ends = np.r_[starts[1:], len(order)]
     for a, b in zip(starts, ends):
         rows = order[a:b]
-        key = names[codes_sorted[a]]
+        key = int(f_sorted[a])
         st = stats.setdefault(key, {"written": 0, "quarantined": 0, "overflow": False, "lo": None, "hi": None})
         g = rows[good[rows]]
         st["quarantined"] += len(rows) - len(g)
@@ -170,21 +177,21 @@ def _write_batch(batch, files, stats, handles):
         st["written"] += len(g)
         if st["overflow"]:
             continue
-        path, data_offset, reclen = files[key]
-        fd = handles.get(path)
+        data_offset, size = int(doff[g[0]]), int(reclen[g[0]])
+        fd = handles.get(key)
         if fd is None:
-            fd = handles[path] = os.open(path, os.O_RDWR | os.O_CREAT, 0o644)
+            fd = handles[key] = os.open(staging_file(staging, key), os.O_RDWR | os.O_CREAT, 0o644)
         p = pos[g]
         # Runs of consecutive positions are written with one call each.
         breaks = np.flatnonzero(np.diff(p) != 1) + 1
         for run in np.split(np.arange(len(g)), breaks):
-            rec = np.zeros((len(run), reclen), dtype=np.uint8)
+            rec = np.zeros((len(run), size), dtype=np.uint8)
             rec[:, :12] = ints[g[run]].astype("<i4").view(np.uint8).reshape(len(run), 12)
-            os.pwrite(fd, rec.tobytes(), int(data_offset + p[run[0]] * reclen))
+            os.pwrite(fd, rec.tobytes(), data_offset + int(p[run[0]]) * size)
 
 
 def _task_arrow_schema():
-    fields = [pa.field("key", pa.string()), pa.field("written", pa.int64()), pa.field("quarantined", pa.int64()),
+    fields = [pa.field("fidx", pa.int64()), pa.field("written", pa.int64()), pa.field("quarantined", pa.int64()),
               pa.field("overflow", pa.bool_())]
     fields += [pa.field(f"{k}_{a}", pa.float64()) for a in "xyz" for k in ("min", "max")]
     return pa.schema(fields)
@@ -248,13 +255,14 @@ def write_las_files(
                 results[r["_key"]] = _result(r, "target_exists")
                 continue
             raise FileExistsError(f"target already exists (set overwrite to replace it): {target}")
-        r["_staging"] = os.path.join(staging, f"{len(by_key):09d}.las")
+        r["_fidx"] = len(by_key)
+        r["_staging"] = staging_file(staging, r["_fidx"])
         r["_data_offset"] = _data_offset(r["version"], r["crs"])
         by_key[r["_key"]] = r
     os.makedirs(staging, exist_ok=True)
     try:
         if by_key:
-            _write_records(spark, points, by_key, key_col, order_col, bucket_size, position_col, cache_input)
+            _write_records(spark, points, by_key, key_col, order_col, bucket_size, position_col, cache_input, staging)
         # Publishing is a header write, a flush and a rename per file: I/O
         # bound, so files are published concurrently, in order per target.
         by_target: dict = {}
@@ -276,11 +284,11 @@ def _derive_offsets(points: DataFrame, key_col: str, meta: list[dict]) -> None:
     need = [r for r in meta if any(r[f"_given_offset_{a}"] is None for a in "xyz")]
     if not need:
         return
-    keys = [r["_key"] for r in need]
+    wanted = points.sparkSession.createDataFrame([(r["_key"],) for r in need], "_key string")
     mins = (
         points.where(finite("x", "y", "z"))
         .select(F.col(key_col).cast("string").alias("_key"), "x", "y", "z")
-        .where(F.col("_key").isin(keys))
+        .join(wanted, "_key", "left_semi")
         .groupBy("_key")
         .agg(*[F.min(a).alias(a) for a in "xyz"])
         .collect()
@@ -294,24 +302,25 @@ def _derive_offsets(points: DataFrame, key_col: str, meta: list[dict]) -> None:
                 r[f"offset_{a}"] = math.floor(low[a] / step) * step if low is not None else 0.0
 
 
-def _write_records(spark, points, by_key, key_col, order_col, bucket_size, position_col, cache_input):
-    files = {k: (r["_staging"], int(r["_data_offset"]), int(r["record_length"])) for k, r in by_key.items()}
+def _write_records(spark, points, by_key, key_col, order_col, bucket_size, position_col, cache_input, staging):
     cols = ["_key"] + [f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"]
-    # One row per file to write, small: joined by broadcast.
-    hdr = spark.createDataFrame([tuple(r[c] for c in cols) for r in by_key.values()],
-                                "_key string, " + ", ".join(f"{c} double" for c in cols[1:]))
+    # One row per file to write: Spark broadcasts it while it is small.
+    hdr = spark.createDataFrame(
+        [(*[r[c] for c in cols], r["_fidx"], int(r["_data_offset"]), int(r["record_length"])) for r in by_key.values()],
+        "_key string, " + ", ".join(f"{c} double" for c in cols[1:]) + ", _fidx long, _doff long, _reclen int",
+    )
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     carry = [position_col] if position_col else order_cols
     q = (
         points.select(F.col(key_col).cast("string").alias("_key"), *carry, "x", "y", "z")
-        .join(F.broadcast(hdr), "_key")
+        .join(hdr, "_key")
         .transform(quantize)
         .withColumn("_good", finite("x", "y", "z"))
         .withColumn("_ovf", ~F.col("storable"))
         .withColumns({f"i{a}": F.coalesce(F.col(f"i{a}"), F.lit(0).cast("long")) for a in "xyz"})
         .withColumns({f"_d{a}": F.col(f"i{a}") * F.col(f"scale_{a}") + F.col(f"offset_{a}") for a in "xyz"})
     )
-    keep = ["_key", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_pos"]
+    keep = ["_fidx", "_doff", "_reclen", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_pos"]
     # The rows are read twice (bucket counts, then numbering), so keep them
     # unless the input is cached already.
     if cache_input:
@@ -320,26 +329,27 @@ def _write_records(spark, points, by_key, key_col, order_col, bucket_size, posit
         if position_col:
             rows = q.withColumn("_pos", F.when(F.col("_good"), F.col(position_col)))
         else:
-            # Quarantined rows sort after every storable row of their key, so
+            # Quarantined rows sort after every storable row of their file, so
             # storable rows get positions 0..n-1; the writer skips the others.
             ranked = q.withColumn("_bad", (~F.col("_good")).cast("int"))
-            rows = number_within(ranked, ["_key"], ["_bad", *order_cols], out="_pos", bucket_size=bucket_size)
-        _run_writer(rows.select(*keep), files, by_key)
+            rows = number_within(ranked, ["_fidx"], ["_bad", *order_cols], out="_pos", bucket_size=bucket_size)
+        _run_writer(rows.select(*keep), staging, by_key)
     finally:
         q.unpersist()
 
 
-def _run_writer(rows: DataFrame, files: dict, by_key: dict) -> None:
-    per_task = rows.mapInArrow(_writer_task(files), _TASK_SCHEMA)
-    agg = per_task.groupBy("key").agg(
+def _run_writer(rows: DataFrame, staging: str, by_key: dict) -> None:
+    per_task = rows.mapInArrow(_writer_task(staging), _TASK_SCHEMA)
+    agg = per_task.groupBy("fidx").agg(
         F.sum("written").alias("written"),
         F.sum("quarantined").alias("quarantined"),
         F.max("overflow").alias("overflow"),
         *[F.min(f"min_{a}").alias(f"min_{a}") for a in "xyz"],
         *[F.max(f"max_{a}").alias(f"max_{a}") for a in "xyz"],
     )
+    keys = {r["_fidx"]: k for k, r in by_key.items()}
     for row in agg.collect():
-        by_key[row["key"]]["_stats"] = row.asDict()
+        by_key[keys[row["fidx"]]]["_stats"] = row.asDict()
 
 
 def _result(r, status, count=None, quarantined=None, bounds=None):
