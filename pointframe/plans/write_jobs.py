@@ -24,7 +24,6 @@ from ..sources.las import read_las_headers
 from ..sources.las_sink import output_root, quantize, results_frame, write_las_files
 from ..sources.tables import (
     SUPPORTED_CRS,
-    chunk_of,
     distinct_points,
     distinct_points_by_chunk,
     file_systems,
