@@ -100,3 +100,40 @@ def box_point_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return boxes.select("box_id", F.regexp_replace("name", r"^\s+|\s+$", "").alias("name")).join(
         counts, "box_id", "left"
     ).select("box_id", "name", F.coalesce("points", F.lit(0)).cast("long").alias("points"))
+
+
+def density_grid_job(spark: SparkSession, folder: str, cell: float = 10.0) -> DataFrame:
+    """Points per square cell of the UTM zone 11N grid, with contributing files and height range.
+
+    Files already on that grid are counted in their own coordinates; each
+    distinct point with finite x, y and z falls in exactly one cell.  Cells
+    reached by more than one file show where flight strips overlap, and
+    sparse cells show gaps.  One aggregate, combined map-side.
+    """
+    pts = grid_points(spark, folder)
+    ok = F.lit(True)
+    for a in XYZ:
+        ok = ok & ~F.isnan(a) & (F.abs(F.col(a)) != float("inf"))
+    cells = pts.where(ok).withColumns(
+        {"cell_x": F.floor(F.col("x") / cell).cast("long"), "cell_y": F.floor(F.col("y") / cell).cast("long")}
+    )
+    return cells.groupBy("cell_x", "cell_y").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.countDistinct("file_id").alias("files"),
+        F.min("z").alias("min_z"),
+        F.max("z").alias("max_z"),
+    )
+
+
+# SQL (DuckDB dialect) stating what the density grid returns.
+DENSITY_GRID_SQL = """
+WITH l AS (SELECT file_id, nullif(lower(trim(crs, ' \t')), '') AS crs FROM cloud_files
+           QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY scanned_at DESC) = 1),
+p AS (SELECT DISTINCT ON (file_id, point_index) * FROM cloud_points)
+SELECT floor(x / 10e0)::bigint AS cell_x, floor(y / 10e0)::bigint AS cell_y, count(*) AS points,
+       count(DISTINCT file_id) AS files, min(z) AS min_z, max(z) AS max_z
+FROM p JOIN l USING (file_id)
+WHERE l.crs IN ('epsg:26911', 'epsg:32611') AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)
+  AND NOT isinf(x) AND NOT isinf(y) AND NOT isinf(z)
+GROUP BY ALL
+"""
