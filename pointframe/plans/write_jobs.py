@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.crs import reproject_by_column
@@ -151,17 +151,37 @@ def reproject_shift_thin_write(
     # Distinct points, partitioned by chunk; kept for the input counts too.
     cloud = distinct_points_by_chunk(raw, points_per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
 
+    chunk = Window.partitionBy("file_id", "chunk_id")
+    ordered = chunk.orderBy("point_index")
+
     def shift_filter_thin(part: DataFrame) -> DataFrame:
-        return (
+        # Decimation by window position; the same window then ranks the kept
+        # points that can be stored, which gives each its place in its chunk.
+        thinned = (
             part.transform(lambda d: ops.translate(d, *shift))
             .transform(lambda d: ops.filter_box(d, min_z=min_z))
             .transform(lambda d: ops.decimate(d, step))
-            .select(*KEY, *XYZ)
+        )
+        storable = finite(*XYZ).cast("long")
+        return thinned.select(*KEY, *XYZ, "chunk_id", storable.alias("_ok")).withColumns(
+            {
+                "_k": F.sum("_ok").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
+                "_kc": F.sum("_ok").over(chunk),
+            }
         )
 
     kept = common_grid_points(spark, folder, points_per_chunk, per_part=shift_filter_thin, points=cloud).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    # A file's storable points are numbered chunk after chunk: each chunk
+    # starts after the storable points of the chunks before it (a running
+    # sum over one row per chunk).
+    chunks = kept.groupBy("file_id", "chunk_id").agg(F.max("_kc").alias("_kc"))
+    before = Window.partitionBy("file_id").orderBy("chunk_id").rowsBetween(Window.unboundedPreceding, -1)
+    starts = chunks.select("file_id", "chunk_id", F.coalesce(F.sum("_kc").over(before), F.lit(0)).alias("_start"))
+    placed = kept.join(starts, ["file_id", "chunk_id"]).withColumn(
+        "_fpos", F.when(F.col("_ok") == 1, F.col("_start") + F.coalesce("_k", F.lit(0)))
+    )
     try:
         ids = systems.where(F.col("crs").isin(*SUPPORTED_CRS)).select("file_id")
         headers = _file_headers(spark, folder, ids).withColumns(
@@ -169,7 +189,8 @@ def reproject_shift_thin_write(
              "crs": F.lit("epsg:26911")}
         )
         results = write_las_files(
-            spark, kept, headers, out, overwrite=overwrite, on_exists="skip" if resume else "error", cache_input=False
+            spark, placed, headers, out, overwrite=overwrite, on_exists="skip" if resume else "error",
+            cache_input=False, position_col="_fpos",
         )
         # The report has one row per file: build it from the writer's results
         # and the per-file input counts, both small.
@@ -184,7 +205,7 @@ def reproject_shift_thin_write(
         report = spark.createDataFrame(
             rows, "file_id long, target string, status string, input_points long, output_points long"
         )
-        kept_out = materialize(kept)
+        kept_out = materialize(kept.select(*KEY, *XYZ))
     finally:
         kept.unpersist()
         cloud.unpersist()

@@ -350,3 +350,19 @@ def test_written_headers_read_back(spark, scratch):
     write_jobs.las_write_job(spark, folder("sf0.01"), out_dir=out)
     heads = read_las_headers(spark, out).collect()
     assert heads and all(h.error is None for h in heads)
+
+
+def test_benchmark_files_hold_the_points_in_order(spark, scratch):
+    from pointframe.sources.las import read_las
+
+    out = os.path.join(scratch, "bench-files")
+    points, _ = write_jobs.reproject_shift_thin_write(spark, folder("odd"), out_dir=out)
+    pts = frame(points).sort_values(["file_id", "point_index"])
+    back = frame(read_las(spark, out))
+    back["file_id"] = back.path.str.extract(r"(\d+)\.las$")[0].astype("int64")
+    for fid, grp in pts.groupby("file_id"):
+        src = grp[["x", "y", "z"]].to_numpy()
+        src = src[np.isfinite(src).all(axis=1)]
+        got = back[back.file_id == fid].sort_values("point_id")[["x", "y", "z"]].to_numpy()
+        assert len(src) == len(got)
+        assert np.max(np.abs(src - got)) <= 5e-4 + 1e-9
