@@ -26,7 +26,7 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -244,64 +244,6 @@ def _decode_compressed(r: dict, ppc: int):
     yield _point_batch(uri, local, r, ppc, xyz)
 
 
-def plan_ranges(headers: DataFrame, points_per_chunk: int, records_per_task: int, continuous: bool) -> DataFrame:
-    """Cut every file into record ranges of at most ``records_per_task``.
-
-    Ranges are aligned to chunks when a chunk is smaller than a task, so a
-    chunk is never split between two ranges of one file.  With
-    ``continuous`` the point and chunk numbers of each file start where the
-    previous file (in name order) ended; the running sums are over one row
-    per file.
-    """
-    per = max(1, records_per_task // points_per_chunk) * points_per_chunk if points_per_chunk < records_per_task else records_per_task
-    files = headers.select(
-        "path", "name", "point_count", "point_data_offset", "record_length", "compressed",
-        *[f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"],
-    ).withColumns(
-        {
-            "_chunks": F.expr(f"(point_count + {points_per_chunk - 1}) div {points_per_chunk}"),
-            "_ranges": F.expr(f"(point_count + {per - 1}) div {per}"),
-        }
-    )
-    before = Window.orderBy("name", "path").rowsBetween(Window.unboundedPreceding, -1)
-
-    def running(c):
-        return F.coalesce(F.sum(c).over(before), F.lit(0)).cast("long")
-
-    files = files.withColumns(
-        {
-            "point_start": running("point_count") if continuous else F.lit(0).cast("long"),
-            "chunk_start": running("_chunks") if continuous else F.lit(0).cast("long"),
-            "range_start": running("_ranges"),
-        }
-    )
-    ranges = files.where(F.col("_ranges") > 0).withColumn("_r", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_ranges") - 1)))
-    return ranges.select(
-        (F.col("range_start") + F.col("_r")).alias("range_id"),
-        "path",
-        (F.col("_r") * per).alias("first"),
-        F.least(F.lit(per).cast("long"), F.col("point_count") - F.col("_r") * per).alias("count"),
-        "point_start", "chunk_start", "point_data_offset", "record_length", "compressed",
-        *[f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"],
-    )
-
-
-def check_headers(headers: DataFrame, allow_compressed: bool | None = None) -> None:
-    """Raise a clear error for the first unreadable file, if any."""
-    bad = headers.where(F.col("error").isNotNull()).select("error").limit(1).collect()
-    if bad:
-        raise LasError(bad[0]["error"])
-    if allow_compressed is None:
-        allow_compressed = laz_codec() is not None
-    if not allow_compressed:
-        laz = headers.where(F.col("compressed")).select("path").limit(1).collect()
-        if laz:
-            raise LasError(
-                f"{laz[0]['path']}: point data is LAZ-compressed and no LAZ codec is installed "
-                "(install laspy with lazrs or laszip)"
-            )
-
-
 def las_point_count(spark: SparkSession, path: str) -> int:
     """Total point count the headers of the LAS files under ``path`` claim (no records read)."""
     return read_las_headers(spark, path).agg(F.coalesce(F.sum("point_count"), F.lit(0))).first()[0]
@@ -323,24 +265,26 @@ def read_las(
     """Read the LAS/LAZ files under ``path`` as one row per point record.
 
     Columns: ``path``, ``point_id``, ``chunk_id``, ``x``, ``y``, ``z``.  The
-    headers are checked first (one small read per file, in parallel); a bad
-    signature, a truncated file, or LAZ data without a codec fails with an
-    error that names the file.  Each record range then becomes exactly one
-    partition, so the scan's parallelism follows the data, not the file count.
+    headers are read first in one parallel job (one small read per file); a
+    bad signature, a truncated file, or LAZ data without a codec fails with
+    an error that names the file.  The record ranges are then planned from
+    that one-row-per-file metadata, as Spark plans file splits, and each range
+    becomes exactly one partition, so the scan's parallelism follows the
+    data, not the file count.
     """
     check_chunk_size(points_per_chunk)
-    headers = read_las_headers(spark, path).cache()
-    try:
-        check_headers(headers)
-        plan = plan_ranges(headers, points_per_chunk, records_per_task, continuous)
-        if max_points is not None:
-            # Only ranges that start below the first max_points records of their file.
-            plan = plan.where(F.col("first") < F.lit(max_points)).withColumn(
-                "count", F.least(F.col("count"), F.lit(max_points) - F.col("first"))
-            )
-        rows = plan.collect()
-    finally:
-        headers.unpersist()
+    headers = sorted((r.asDict() for r in read_las_headers(spark, path).collect()), key=lambda h: (h["name"], h["path"]))
+    for h in headers:
+        if h["error"]:
+            raise LasError(h["error"])
+    if laz_codec() is None:
+        for h in headers:
+            if h["compressed"]:
+                raise LasError(
+                    f"{h['path']}: point data is LAZ-compressed and no LAZ codec is installed "
+                    "(install laspy with lazrs or laszip)"
+                )
+    rows = _plan(headers, points_per_chunk, records_per_task, continuous, max_points)
     n = len(rows)
     if n == 0:
         return spark.createDataFrame([], POINT_OUT_SCHEMA)
@@ -350,3 +294,32 @@ def read_las(
         .values()
     )
     return spark.createDataFrame(rdd, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk), POINT_OUT_SCHEMA)
+
+
+def _plan(headers: list, points_per_chunk: int, records_per_task: int, continuous: bool, max_points: int | None) -> list:
+    """Record ranges of at most ``records_per_task``, aligned to chunks, in file name order.
+
+    With ``continuous`` point and chunk numbers of each file start where the
+    previous file ended; a chunk never spans two files.
+    """
+    if points_per_chunk < records_per_task:
+        per = max(1, records_per_task // points_per_chunk) * points_per_chunk
+    else:
+        per = records_per_task
+    out, point_start, chunk_start = [], 0, 0
+    for h in headers:
+        count = int(h["point_count"] or 0)
+        limit = count if max_points is None else min(count, max_points)
+        for first in range(0, limit, per):
+            out.append(
+                {
+                    "range_id": len(out), "path": h["path"], "first": first, "count": min(per, limit - first),
+                    "point_start": point_start if continuous else 0, "chunk_start": chunk_start if continuous else 0,
+                    "point_data_offset": h["point_data_offset"], "record_length": h["record_length"],
+                    "compressed": h["compressed"],
+                    **{f"{k}_{a}": h[f"{k}_{a}"] for k in ("scale", "offset") for a in "xyz"},
+                }
+            )
+        point_start += count
+        chunk_start += -(-count // points_per_chunk)
+    return out
