@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.numbering import number_within
+from ..operators.numbering import number_globally, number_within
 from .las_format import HEADER_SIZE, LasHeader, MIN_RECORD_LENGTH, _geokey_vlr, pack_header
 from .las import local_path
 from .tables import finite
@@ -420,3 +420,41 @@ def output_root(spark: SparkSession, job: str, out_dir: str | None = None) -> st
         out_dir = os.path.join(shared_folder(spark), "pointframe-output", job, uuid.uuid4().hex)
     os.makedirs(out_dir, exist_ok=True)
     return out_dir
+
+
+def write_las(
+    spark: SparkSession,
+    points: DataFrame,
+    outfile: str,
+    version: str = "1.2",
+    point_format: int = 0,
+    scale=(0.01, 0.01, 0.01),
+    offset=None,
+    crs: str | None = None,
+    overwrite: bool = False,
+    order: Sequence[str] = ("file_id", "point_index"),
+) -> dict:
+    """Write a whole cloud to one LAS file, in ``order``; returns the writer's report.
+
+    Offsets default to the cloud's minimum on each axis (rounded down to
+    1000 scale steps).  Many tasks write the records in parallel; the file
+    appears under ``outfile`` only once it is complete.
+    """
+    cols = [c for c in order if c in points.columns]
+    pts = points.withColumn("_one", F.lit("cloud"))
+    # Storable points are numbered densely in order; the rest are quarantined.
+    good, bad = pts.where(finite("x", "y", "z")), pts.where(~finite("x", "y", "z"))
+    if len(cols) == 2:
+        numbered = number_globally(good, key_col=cols[0], order_col=cols[1], out="_pos")
+    else:
+        numbered = number_within(good, ["_one"], cols[0], out="_pos")
+    rows = numbered.unionByName(bad.withColumn("_pos", F.lit(None).cast("long")))
+    off = offset or (None, None, None)
+    header = spark.createDataFrame(
+        [("cloud", os.path.basename(outfile), version, int(point_format), *map(float, scale),
+          *[None if v is None else float(v) for v in off], crs)],
+        "_one string, target string, version string, point_format int, scale_x double, scale_y double, "
+        "scale_z double, offset_x double, offset_y double, offset_z double, crs string",
+    )
+    out_dir = os.path.dirname(os.path.abspath(outfile))
+    return write_las_files(spark, rows, header, out_dir, key_col="_one", position_col="_pos", overwrite=overwrite)[0]

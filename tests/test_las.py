@@ -204,3 +204,14 @@ def test_command_line_translate_and_refuse(spark, folder):
         run(spark, src, dst, ["translate=2,1,4"])
     with pytest.raises(ValueError):
         run(spark, src, os.path.join(folder, "c.las"), ["smooth=3"])
+
+
+def test_write_whole_cloud_to_one_file(spark, folder):
+    from pointframe.sources.las_sink import write_las
+
+    rows = [(f, i, float(i), float(f), 1.0) for f in (2, 1) for i in range(5)] + [(1, 9, float("nan"), 0.0, 0.0)]
+    pts = spark.createDataFrame(rows, "file_id long, point_index long, x double, y double, z double").repartition(3)
+    res = write_las(spark, pts, os.path.join(folder, "all.las"), scale=(0.5, 0.5, 0.5))
+    assert res["status"] == "written" and res["point_count"] == 10 and res["quarantined"] == 1
+    back = [(r.x, r.y) for r in read_las(spark, os.path.join(folder, "all.las")).orderBy("point_id").collect()]
+    assert back == [(float(i), 1.0) for i in range(5)] + [(float(i), 2.0) for i in range(5)]
