@@ -215,3 +215,17 @@ def test_write_whole_cloud_to_one_file(spark, folder):
     assert res["status"] == "written" and res["point_count"] == 10 and res["quarantined"] == 1
     back = [(r.x, r.y) for r in read_las(spark, os.path.join(folder, "all.las")).orderBy("point_id").collect()]
     assert back == [(float(i), 1.0) for i in range(5)] + [(float(i), 2.0) for i in range(5)]
+
+
+def test_las_data_source_matches_the_scan_job(spark, folder):
+    from pointframe.sources.las_source import register_las_source
+
+    hand_built_las(os.path.join(folder, "a.las"), 2, 0, 20, [(i, 0, 0) for i in range(7)], (1.0,) * 3, (0.0,) * 3)
+    hand_built_las(os.path.join(folder, "b.las"), 4, 6, 30, [(i, 1, 0) for i in range(4)], (1.0,) * 3, (0.0,) * 3,
+                   legacy_zero=True)
+    register_las_source(spark)
+    df = spark.read.format("las").option("points_per_chunk", 3).option("continuous", "true").load(folder)
+    got = sorted((r.point_id, r.chunk_id, r.x, r.y) for r in df.collect())
+    want = sorted((r.point_id, r.chunk_id, r.x, r.y) for r in read_las(spark, folder, points_per_chunk=3, continuous=True).collect())
+    assert got == want and len(got) == 11
+    assert df.where("y = 1").count() == 4
