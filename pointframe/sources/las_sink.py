@@ -17,7 +17,8 @@ therefore
    target name with an atomic rename.  A file with an integer outside the
    signed 32-bit range is rejected and never published.
 
-All of that is one Spark job over the data.  Staging files live in a folder
+All of that is one Spark job over the data (plus one aggregate when offsets
+have to be derived from the points).  Staging files live in a folder
 that this run creates next to the targets and removes when it is done, so a
 failed or stopped job never leaves a partial file under a target name.
 The targets must be on a file system that every executor can write with
