@@ -183,7 +183,10 @@ def reproject_shift_thin_write(
         "_fpos", F.when(F.col("_ok") == 1, F.col("_start") + F.coalesce("_k", F.lit(0)))
     )
     try:
-        ids = systems.where(F.col("crs").isin(*SUPPORTED_CRS)).select("file_id")
+        # One row per file: which files can be converted and which are skipped.
+        declared = systems.collect()
+        skipped = [r.file_id for r in declared if r.crs not in SUPPORTED_CRS]
+        ids = spark.createDataFrame([(r.file_id,) for r in declared if r.crs in SUPPORTED_CRS], "file_id long")
         headers = _file_headers(spark, folder, ids).withColumns(
             {**{f"scale_{a}": F.lit(0.001) for a in "xyz"}, **{f"offset_{a}": F.lit(None).cast("double") for a in "xyz"},
              "crs": F.lit("epsg:26911")}
@@ -200,8 +203,7 @@ def reproject_shift_thin_write(
              inputs.get(int(r["key"]), 0), r["point_count"])
             for r in results
         ]
-        rows += [(r.file_id, None, "skipped_crs", None, None) for r in systems.where(
-            ~F.coalesce(F.col("crs").isin(*SUPPORTED_CRS), F.lit(False))).select("file_id").collect()]
+        rows += [(f, None, "skipped_crs", None, None) for f in skipped]
         report = spark.createDataFrame(
             rows, "file_id long, target string, status string, input_points long, output_points long"
         )
