@@ -37,3 +37,18 @@ def test_box_clouds_and_cleaned_cloud_are_written(spark, scratch):
     cleaned = spark.read.parquet(os.path.join(out2, "cleaned"))
     assert cleaned.join(removed, ["file_id", "point_index"]).count() == 0
     assert cleaned.count() > 0
+
+
+def test_header_tables_and_thinned_points_are_written(spark, scratch):
+    out = os.path.join(scratch, "validation")
+    checked = catalog_jobs.header_validation_job(spark, folder("odd"), out_dir=out)
+    held = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert held.count() == checked.where("not usable").count()
+    out = os.path.join(scratch, "refresh")
+    refreshed = catalog_jobs.header_refresh_job(spark, folder("odd"), out_dir=out)
+    written = spark.read.parquet(os.path.join(out, "refreshed"))
+    assert written.count() == refreshed.where("not count_ok or not bounds_ok").count()
+    out = os.path.join(scratch, "thin")
+    steps = point_jobs.thin_to_target_count_write(spark, folder("sf0.01"), target=1000, out_dir=out)
+    thinned = spark.read.parquet(os.path.join(out, "thinned"))
+    assert thinned.count() == steps.agg({"kept": "sum"}).first()[0]
