@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,3 +103,39 @@ def map_texts(docs: DataFrame, text: str, others: list[str], new: str, make) ->
     source = docs.select(*others, F.col(text).alias(fresh(docs.select(*others), "_text")))
     text = source.columns[-1]
     return source.mapInArrow(run, schema)
+
+
+class WordHashes(dict):
+    """A 64-bit hash for each word (bytes), computed once per worker and word."""
+
+    LIMIT = 1_000_000
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = h = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return h
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > self.LIMIT:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def scramble(x: np.ndarray) -> np.ndarray:
+    """Spread each 64-bit number's information over all its bits."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def runs(parts: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[dict]]:
+    """Rows with equal ``keys`` together, from batches in which such rows are neighbours."""
+    run, last = [], None
+    for part in parts:
+        for row in part.to_pylist():
+            key = tuple(row[k] for k in keys)
+            if run and key != last:
+                yield run
+                run = []
+            last = key
+            run.append(row)
+    if run:
+        yield run
