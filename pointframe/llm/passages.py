@@ -131,7 +131,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
         return one
 
     columns = "n_words bigint, n_removed bigint, kept_text binary"
-    cut = map_with_stretches(docs, repeated_passages(docs), "left", columns, make)
+    cut = map_with_stretches(docs, repeated_passages(docs), columns, make)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 

@@ -15,7 +15,7 @@ Stretches that are equal from end to end are settled in the first sort.  Ranks a
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointframe.llm.common import map_texts, read_table
@@ -28,6 +28,10 @@ STEP = (WIDTH - GRAM) // 2
 
 #: How the bits of ``ranks`` are shared out: the whole stretch, then the longer string to the left and right.
 WHOLE_BITS, SIDE_BITS = 44, 10
+#: Codes of a side that the text's end leaves no room for, and of one that could be any.
+NO_ROOM, OPEN = 0, (1 << SIDE_BITS) - 1
+#: Bits of ``place`` that hold the number of windows, which is at most ``LONGEST_RUN``.
+COUNT_BITS = 20
 
 BYTES = np.random.default_rng(8).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -51,49 +55,61 @@ def sampled(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     for begin in (at - STEP, at):
         fits = (begin >= 0) & (begin + GRAM + STEP <= w.size)
         longer = w.stretches(np.where(fits, begin, 0), np.full(len(at), min(GRAM + STEP, w.size)))
-        # A stretch with several equal grams may match at any of them: its sides stay open (0), as at the ends.
-        known = fits & (count <= WIDTH - GRAM + 1)
-        sides.append(np.where(known, longer % np.uint64((1 << SIDE_BITS) - 1) + np.uint64(1), np.uint64(0)))
+        code = np.where(fits, longer % np.uint64(OPEN - 1) + np.uint64(1), np.uint64(NO_ROOM))
+        # A stretch with several equal grams may match at any of them.
+        sides.append(np.where(count > WIDTH - GRAM + 1, np.uint64(OPEN), code))
     ranks = (whole << np.uint64(2 * SIDE_BITS)) | (sides[0] << np.uint64(SIDE_BITS)) | sides[1]
     return rank.view(np.int64), ranks.view(np.int64), start, count
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Window starts ``doc_id, start, count`` whose bytes also start in a document with a smaller id."""
-    rows = map_texts(
-        docs.where("doc_id is not null"),
-        "text",
-        ["doc_id"],
-        "rank array<bigint>, ranks array<bigint>, start array<bigint>, count array<bigint>",
-        lambda: sampled,
-    ).select("doc_id", F.inline(F.arrays_zip("rank", "ranks", "start", "count")))
-    whole = F.shiftrightunsigned("ranks", 2 * SIDE_BITS)
-    rows = rows.select("rank", whole.alias("whole"), "ranks", "doc_id", "start", "count")
+    count_mask = (1 << COUNT_BITS) - 1
+
+    def pack(text: str) -> tuple:
+        rank, ranks, start, count = sampled(text)
+        return rank, ranks, (start << COUNT_BITS) | count
+
+    columns = "rank array<bigint>, ranks array<bigint>, place array<bigint>"
+    rows = map_texts(docs.where("doc_id is not null"), "text", ["doc_id"], columns, lambda: pack)
+    # The sort moves every sampled position once, so its rows are kept as narrow as can be.
+    rows = rows.select("doc_id", F.inline(F.arrays_zip("rank", "ranks", "place"))).repartition("rank")
+    rows = rows.withColumn("whole", F.shiftrightunsigned("ranks", 2 * SIDE_BITS))
     same = Window.partitionBy("rank")
-    equal = Window.partitionBy("rank", "whole")
     first_sort = (
-        rows.withColumn("first", F.min("doc_id").over(equal))
+        rows.withColumn("first", F.min("doc_id").over(Window.partitionBy("rank", "whole")))
         .withColumn("least", F.min("doc_id").over(same))
         .withColumn("most", F.max("doc_id").over(same))
         .withColumn("varies", F.min("whole").over(same) < F.max("whole").over(same))
         .where("first < doc_id or (least < most and varies)")
-        .select("rank", "ranks", "doc_id", "start", "count", (F.col("first") < F.col("doc_id")).alias("settled"))
+        .select("rank", "ranks", "doc_id", "place", (F.col("first") < F.col("doc_id")).alias("settled"))
     )
     kept = materialize(first_sort)
-    left, right = F.shiftright("ranks", SIDE_BITS).bitwiseAND((1 << SIDE_BITS) - 1), F.col("ranks").bitwiseAND((1 << SIDE_BITS) - 1)
-    open_ended = kept.where("not settled").withColumn("left", left).withColumn("right", right)
-    several = lambda *by: F.min("doc_id").over(Window.partitionBy("rank", *by)) < F.max("doc_id").over(
-        Window.partitionBy("rank", *by)
+    sides = kept.where("not settled").select(
+        "rank",
+        "doc_id",
+        "place",
+        F.shiftright("ranks", SIDE_BITS).bitwiseAND(OPEN).alias("left"),
+        F.col("ranks").bitwiseAND(OPEN).alias("right"),
     )
+
+    def met(side: str) -> Column:
+        by = Window.partitionBy("rank", side)
+        return (F.col(side) != NO_ROOM) & (F.min("doc_id").over(by) < F.max("doc_id").over(by))
+
     asked = (
-        open_ended.withColumn("by_left", several("left"))
-        .withColumn("by_right", several("right"))
-        .withColumn("any_open", F.max((F.col("left") * F.col("right") == 0).cast("int")).over(same) == 1)
+        sides.withColumn("by_left", met("left"))
+        .withColumn("by_right", met("right"))
+        .withColumn("any_open", F.max("left").over(same) == OPEN)
         .where("by_left or by_right or any_open")
-        .select("doc_id", "start", "count")
     )
-    return kept.where("settled").select("doc_id", "start", "count").unionByName(
-        seen_before(docs, asked, WIDTH, lambda: byte_symbols)
+    unpacked = lambda df: df.select(
+        "doc_id",
+        F.shiftright("place", COUNT_BITS).alias("start"),
+        F.col("place").bitwiseAND(count_mask).alias("count"),
+    )
+    return unpacked(kept.where("settled")).unionByName(
+        seen_before(docs, unpacked(asked), WIDTH, lambda: byte_symbols)
     )
 
 
@@ -115,7 +131,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return one
 
     columns = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary"
-    return map_with_stretches(docs, repeated_stretches(docs), "left", columns, make)
+    return map_with_stretches(docs, repeated_stretches(docs), columns, make)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

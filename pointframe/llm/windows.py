@@ -23,6 +23,9 @@ from pointframe.llm.common import scramble
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
+#: Longer runs of windows with one label are cut.
+LONGEST_RUN = 1 << 19
+
 
 @functools.lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
@@ -63,14 +66,20 @@ class Windows:
             least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
         if reach < span:
             least = np.minimum(least[: reach - span], least[span - reach :])
-        starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        begins = np.append(True, least[1:] != least[:-1])
+        begins[::LONGEST_RUN] = True
+        starts = np.flatnonzero(begins)
         return least[starts], starts, np.diff(np.append(starts, len(least)))
 
 
-def map_with_stretches(docs: DataFrame, stretches: DataFrame, how: str, new: str, make) -> DataFrame:
-    """``doc_id`` and the columns ``new`` for each text, given its rows ``doc_id, start, count`` of ``stretches``."""
+def map_with_stretches(docs: DataFrame, stretches: DataFrame, new: str, make) -> DataFrame:
+    """``doc_id`` and the columns ``new`` for each text, given its rows ``doc_id, start, count`` of ``stretches``.
+
+    Texts without any are passed on as well.  That makes the shuffle of the texts the same wherever this is
+    used, and a query that uses it twice shuffles them once.
+    """
     lists = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
-    joined = docs.select("doc_id", "text").join(lists, "doc_id", how)
+    joined = docs.select("doc_id", "text").join(lists, "doc_id", "left")
     schema = T.StructType.fromDDL(f"doc_id bigint, {new}")
     kinds = to_arrow_schema(schema)
 
@@ -98,12 +107,14 @@ def seen_before(docs: DataFrame, asked: DataFrame, width: int, make_symbols) ->
         symbols = make_symbols()
 
         def one(text: str, starts: np.ndarray, counts: np.ndarray) -> tuple:
+            if not len(starts):
+                return [], []
             at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             return at, Windows(symbols(text)).every(width)[at].view(np.int64)
 
         return one
 
-    windows = map_with_stretches(docs, asked, "inner", "at array<bigint>, hash array<bigint>", make)
+    windows = map_with_stretches(docs, asked, "at array<bigint>, hash array<bigint>", make)
     windows = windows.select("doc_id", F.inline(F.arrays_zip("at", "hash")))
     first = F.min("doc_id").over(Window.partitionBy("hash"))
     return (
