@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointframe.llm.common import map_texts, read_table
+from pointframe.llm.common import map_texts, read_table, release_shuffles
 from pointframe.llm.windows import Windows, covered, map_with_stretches, seen_before
 from pointframe.session import materialize
 
@@ -62,9 +62,11 @@ def sampled(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return rank.view(np.int64), ranks.view(np.int64), start, count
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """Window starts ``doc_id, start, count`` whose bytes also start in a document with a smaller id."""
-    count_mask = (1 << COUNT_BITS) - 1
+def first_sort(docs: DataFrame) -> DataFrame:
+    """Sampled positions ``rank, ranks, doc_id, place`` whose first rank is not unique to a document.
+
+    ``settled`` marks those whose whole stretch is in a document with a smaller id.
+    """
 
     def pack(text: str) -> tuple:
         rank, ranks, start, count = sampled(text)
@@ -76,7 +78,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", F.inline(F.arrays_zip("rank", "ranks", "place"))).repartition("rank")
     rows = rows.withColumn("whole", F.shiftrightunsigned("ranks", 2 * SIDE_BITS))
     same = Window.partitionBy("rank")
-    first_sort = (
+    return (
         rows.withColumn("first", F.min("doc_id").over(Window.partitionBy("rank", "whole")))
         .withColumn("least", F.min("doc_id").over(same))
         .withColumn("most", F.max("doc_id").over(same))
@@ -84,7 +86,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         .where("first < doc_id or (least < most and varies)")
         .select("rank", "ranks", "doc_id", "place", (F.col("first") < F.col("doc_id")).alias("settled"))
     )
-    kept = materialize(first_sort)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Window starts ``doc_id, start, count`` whose bytes also start in a document with a smaller id."""
+    kept = materialize(first_sort(docs))
+    release_shuffles(docs.sparkSession)
+    same = Window.partitionBy("rank")
     sides = kept.where("not settled").select(
         "rank",
         "doc_id",
@@ -106,7 +114,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     unpacked = lambda df: df.select(
         "doc_id",
         F.shiftright("place", COUNT_BITS).alias("start"),
-        F.col("place").bitwiseAND(count_mask).alias("count"),
+        F.col("place").bitwiseAND((1 << COUNT_BITS) - 1).alias("count"),
     )
     return unpacked(kept.where("settled")).unionByName(
         seen_before(docs, unpacked(asked), WIDTH, lambda: byte_symbols)
