@@ -18,7 +18,7 @@ from pointframe.llm.common import map_texts, read_table
 SIZES = (4, 5, 6)
 SLOTS = 1 << 20
 #: Labelled texts that a model learns from at most; the classes share them evenly where they can.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 10_000
 #: Slots that the regression weights.
 FEATURES = 2048
 SMOOTHING = 1.0
@@ -44,8 +44,8 @@ def slots(text: str) -> np.ndarray:
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[np.ndarray, float]:
     """A weight for every slot and an intercept, learnt from at most ``TRAINING_ROWS`` rows.
 
-    Slots are counted in Spark.  The driver gets one count per slot and, for the regression, which
-    of the ``FEATURES`` kept slots each training text has.  Rows without a label are left out.  With a single
+    Slots are counted and chosen in Spark.  The driver gets, for the regression, which of the
+    ``FEATURES`` kept slots each training text has.  Rows without a label are left out.  With a single
     class, or none, every text gets that class's share.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(text, F.col(label).cast("int").alias("y"))
@@ -56,17 +56,19 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
     if not positive or not negative:
         sets.unpersist()
         return np.zeros(SLOTS), float(prior)
-    counts = (
+    share = lambda n, of: (F.col(n) + SMOOTHING) / (of + 2 * SMOOTHING)
+    best = (
         sets.select("y", F.explode("slots").alias("slot"))
         .groupBy("slot")
-        .agg(F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).alias("p"), F.count(F.lit(1)).alias("all"))
+        .agg(F.sum((F.col("y") == 1).cast("int")).alias("p"), F.sum((F.col("y") != 1).cast("int")).alias("q"))
+        .withColumn("ratio", F.log(share("p", positive) / share("q", negative)))
+        .withColumn("tells", F.abs("ratio") * F.sqrt(F.greatest(share("p", positive), share("q", negative))))
+        .orderBy(F.desc("tells"), "slot")
+        .limit(FEATURES)
+        .select("slot", "ratio")
         .toPandas()
     )
-    p, q = counts.p.to_numpy() + SMOOTHING, (counts["all"] - counts.p).to_numpy() + SMOOTHING
-    p, q = p / (positive + 2 * SMOOTHING), q / (negative + 2 * SMOOTHING)
-    ratio = np.log(p / q)
-    best = np.argsort(-np.abs(ratio) * np.sqrt(np.maximum(p, q)), kind="stable")[:FEATURES]
-    kept, scale = counts.slot.to_numpy()[best], ratio[best]
+    kept, scale = best.slot.to_numpy(), best.ratio.to_numpy()
     place = np.full(SLOTS, -1, np.int32)
     place[kept] = np.arange(len(kept))
     seen = map_texts(
@@ -77,7 +79,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
         lambda: lambda t: ((f := place[np.fromstring(t, np.int64, sep=" ")])[f >= 0],),
     ).collect()
     sets.unpersist()
-    x = np.zeros((len(seen), len(kept)), np.float32)
+    x = np.zeros((len(seen), len(kept) + 1), np.float32)
+    x[:, -1] = 1
     for i, r in enumerate(seen):
         x[i, r.features] = scale[r.features]
     y = np.array([r.y == 1 for r in seen], np.float32)
@@ -88,9 +91,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
 
 
 def regress(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient steps; both classes weigh the same."""
+    """Logistic regression by accelerated gradient steps; both classes weigh the same.  The last column is constant."""
     balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum()).astype(np.float32)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     v = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # the largest curvature bounds the step
         v = x.T @ (balance * (x @ v))
