@@ -20,6 +20,7 @@ import time
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from .functions.crs import parse_crs
 from .operators.pipeline import parse_stage_list, resolve
 from .sources.las import read_las, read_las_headers
 from .sources.las_sink import write_las_files
@@ -38,7 +39,10 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, infile: str, outfile: str, stages: list[str], points_per_chunk: int = 1_000_000,
         overwrite: bool = False) -> dict:
     """Run the stage list from ``infile`` to ``outfile``; returns the counts and seconds taken."""
-    steps = resolve(parse_stage_list(" ".join(stages)))
+    parsed = parse_stage_list(" ".join(stages))
+    steps = resolve(parsed)
+    # The output is in the system of the last reprojection; degrees need far finer steps than metres.
+    target = next((parse_crs(args[1]) for name, args in reversed(parsed) if name == "reproject"), None)
     if os.path.exists(outfile) and not overwrite:
         raise FileExistsError(f"target already exists (pass --overwrite to replace it): {outfile}")
     start = time.perf_counter()
@@ -51,6 +55,13 @@ def run(spark: SparkSession, infile: str, outfile: str, stages: list[str], point
         F.lit(0).alias("file_id"), F.lit(os.path.basename(outfile)).alias("target"), "version", "point_format",
         "record_length", "crs", *[f"{k}_{a}" for k in ("scale", "offset") for a in "xyz"],
     )
+    if target:
+        step = 1e-7 if target.kind == "geographic" else 0.001
+        spec = spec.withColumns({
+            "crs": F.lit(target.name),
+            **{f"scale_{a}": F.lit(step) for a in "xy"},
+            **{f"offset_{a}": F.lit(None).cast("double") for a in "xy"},
+        })
     results = write_las_files(spark, cloud, spec, os.path.dirname(os.path.abspath(outfile)), overwrite=overwrite)
     seconds = time.perf_counter() - start
     before = header.agg(F.sum("point_count")).first()[0] or 0

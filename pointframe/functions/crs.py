@@ -329,6 +329,16 @@ def reproject_with_pyproj(df: DataFrame, from_crs: str, to_crs: str, x: str = "x
     return df.mapInArrow(run, df.schema)
 
 
+def without_half_positions(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """Rows that lack one coordinate lose both: half a position has no place in another system.
+
+    A null on either side makes both null, a NaN makes both NaN.
+    """
+    lost = F.isnan(x) | F.isnan(y)
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    return df.withColumns({c: F.when(both & lost, F.lit(float("nan"))).when(both, F.col(c)) for c in (x, y)})
+
+
 def reproject(df: DataFrame, from_crs: str, to_crs: str, x: str = "x", y: str = "y", always_xy: bool = False) -> DataFrame:
     """Reproject the x and y columns from ``from_crs`` to ``to_crs``.
 
@@ -338,10 +348,11 @@ def reproject(df: DataFrame, from_crs: str, to_crs: str, x: str = "x", y: str =
     through pyproj when it is installed.
     """
     if not (is_supported(from_crs) and is_supported(to_crs)):
-        return reproject_with_pyproj(df, from_crs, to_crs, x, y, always_xy)
+        return reproject_with_pyproj(without_half_positions(df, x, y), from_crs, to_crs, x, y, always_xy)
     s, d = parse_crs(from_crs), parse_crs(to_crs)
     if s.same_grid(d) and not always_xy:
-        return df
+        return without_half_positions(df, x, y)
+    df = without_half_positions(df, x, y)
     m = SparkMath(df, "_crs_")
     xin, yin = F.col(x), F.col(y)
     if always_xy and s.kind == "geographic":
@@ -394,6 +405,7 @@ def reproject_by_column(
         part = df.where(crs.isin(*names))
         s = parse_crs(rep)
         if s.same_grid(d):
+            part = without_half_positions(part, x, y)
             if lon_first and d.kind == "geographic":
                 part = part.withColumns({x: F.col(y), y: F.col(x)})
             parts.append(part)

@@ -63,7 +63,9 @@ def las_write_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     pts = distinct_points(read_points(spark, folder).select(*KEY, *XYZ)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ids = pts.select("file_id").distinct()
-        results = write_las_files(spark, pts, _file_headers(spark, folder, ids), out, overwrite=overwrite, cache_input=False)
+        results = write_las_files(
+            spark, pts, _file_headers(spark, folder, ids), out, overwrite=overwrite, cache_input=False, derive_offsets=False
+        )
     finally:
         pts.unpersist()
     return _report(spark, results)

@@ -7,6 +7,7 @@ bounds, and the coordinate system from a GeoTIFF key directory record.
 
 from __future__ import annotations
 
+import re
 import struct
 from dataclasses import dataclass, field
 
@@ -119,7 +120,10 @@ def _crs_from_vlrs(buf: bytes, start: int, n_vlr: int, end: int) -> str | None:
 def _geokey_vlr(crs: str | None) -> bytes:
     if not crs:
         return b""
-    code = int(crs.split(":")[1])
+    found = re.fullmatch(r"\s*epsg:(\d{1,5})\s*", crs, re.IGNORECASE)
+    if not found or int(found[1]) > 0xFFFF:
+        return b""  # a key holds 16 bits; other systems have no code to store
+    code = int(found[1])
     geographic = code in (4326, 4269)
     keys = [(KEY_MODEL_TYPE, 0, 1, 2 if geographic else 1), (KEY_GEOGRAPHIC if geographic else KEY_PROJECTED, 0, 1, code)]
     words = [1, 1, 0, len(keys)] + [w for k in keys for w in k]
@@ -128,16 +132,19 @@ def _geokey_vlr(crs: str | None) -> bytes:
     return head + body
 
 
-def pack_header(h: LasHeader) -> bytes:
+def pack_header(h: LasHeader, room: int = 0) -> bytes:
     """Encode ``h`` as a header followed by its variable-length records.
 
-    ``point_data_offset`` and ``header_size`` are derived; the legacy 32-bit
-    count is 0 in 1.4 files when the count does not fit, as the format allows.
+    ``point_data_offset`` and ``header_size`` are derived; the result is filled up to ``room`` bytes.
+    Before version 1.4 a header has 32 bits for the count, so a file with more points becomes 1.4,
+    whose legacy count is then 0.
     """
+    if h.point_count > 0xFFFFFFFF and h.minor < 4:
+        h.version = "1.4"
     minor = h.minor
     header_size = HEADER_SIZE[minor]
     vlr = _geokey_vlr(h.crs)
-    offset_points = header_size + len(vlr)
+    offset_points = max(header_size + len(vlr), room)
     buf = bytearray(header_size)
     buf[0:4] = SIGNATURE
     buf[24], buf[25] = int(h.version.split(".")[0]), minor
@@ -155,4 +162,4 @@ def pack_header(h: LasHeader) -> bytes:
     if minor >= 4:
         struct.pack_into("<Q", buf, 247, h.point_count)
     h.header_size, h.point_data_offset, h.legacy_point_count = header_size, offset_points, legacy
-    return bytes(buf) + vlr
+    return (bytes(buf) + vlr).ljust(offset_points, b"\0")

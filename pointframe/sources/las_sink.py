@@ -111,7 +111,8 @@ def header_defaults(headers: DataFrame) -> DataFrame:
 
 
 def _data_offset(version: str, crs: str | None) -> int:
-    return HEADER_SIZE[int(version.split(".")[1])] + len(_geokey_vlr(crs))
+    """Where points begin: there is room for a 1.4 header, which a file gets if its count needs it."""
+    return max(HEADER_SIZE.values()) + len(_geokey_vlr(crs))
 
 
 def _writer_task(staging: str):
@@ -211,6 +212,7 @@ def write_las_files(
     position_col: str | None = None,
     publish_order: Sequence[str] | None = None,
     cache_input: bool = True,
+    derive_offsets: bool = True,
 ) -> list[dict]:
     """Write each key's points to its own uncompressed LAS file.
 
@@ -227,7 +229,7 @@ def write_las_files(
     ``position_col`` (a dense 0-based position per key) when given.  A header
     row whose offsets are null gets offsets from the data: each axis's
     minimum over the key's finite points, rounded down to a whole multiple of
-    1000 scale steps.  A boolean ``overwrite`` column in ``headers``
+    1000 scale steps, or 0 if ``derive_offsets`` is False.  A boolean ``overwrite`` column in ``headers``
     overrides the argument per file; ``publish_order`` orders publication
     when several keys share a target, so the last one wins.  Set
     ``cache_input`` to False when ``points`` is already cached.
@@ -243,7 +245,8 @@ def write_las_files(
     if publish_order:
         hdr = hdr.orderBy(*publish_order)
     meta = [r.asDict() for r in hdr.collect()]
-    _derive_offsets(points, key_col, meta)
+    if derive_offsets:
+        _derive_offsets(points, key_col, meta)
     staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
     by_key = {}
     results = {}
@@ -379,7 +382,7 @@ def _publish(r, results, overwrite):
         maxs=tuple(st[f"max_{a}"] if has else 0.0 for a in "xyz"),
         crs=r["crs"],
     )
-    head = pack_header(h)
+    head = pack_header(h, r["_data_offset"])
     assert len(head) == r["_data_offset"]
     fd = os.open(r["_staging"], os.O_RDWR | os.O_CREAT, 0o644)
     try:
