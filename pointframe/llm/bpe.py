@@ -40,9 +40,9 @@ IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_SPACE, IN_SPACES, ENDED, ONE_LEFT, TWO_L
 NEXT = np.array([IN_LETTERS, IN_NUMBERS, IN_OTHER, ONE_LEFT, TWO_LEFT, IN_SPACES, AFTER_SPACE, ENDED, ENDED], np.uint8)
 
 ROW = 64
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
 #: Texts are cut together up to this many code points.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 
 
 def automaton() -> tuple[np.ndarray, np.ndarray]:

@@ -119,7 +119,7 @@ def map_texts(docs: DataFrame, text: str, others: list[str], new: str, make) ->
 class WordHashes(dict):
     """A 64-bit hash for each word (bytes), computed once per worker and word."""
 
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = h = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
