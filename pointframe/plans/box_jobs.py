@@ -2,14 +2,12 @@
 
 A point belongs to a box when it meets all six bounds (a null bound leaves
 that side open).  Testing every point against every box would be a cross
-join, so boxes are cut onto a square grid instead: every box is listed once
-for each grid cell its footprint overlaps, every point computes the one cell
-it falls in, and an equi-join on the cell followed by the exact six-bound
-test finds the pairs.  Each point meets only the few boxes of its own cell,
-and each (box, point) pair is found exactly once.  Boxes whose footprint is
-open on a side or covers very many cells go through a broadcast join
-instead; there are few of them and their number is checked before
-broadcasting.
+join, so boxes are laid on square grids instead, each box on the grid whose
+cells are about as large as the box: it then touches at most a few cells,
+however large it is.  Open and very large sides end where the points end.
+Every point computes its cell on each grid in use (at most 31), and an
+equi-join on the cell followed by the exact six-bound test finds the pairs,
+each exactly once.
 """
 
 from __future__ import annotations
@@ -25,53 +23,55 @@ from ..sources.tables import distinct_points, file_systems, read_boxes, read_fil
 KEY = ["file_id", "point_index"]
 XYZ = ["x", "y", "z"]
 BOUNDS = [f"{k}_{a}" for a in "xyz" for k in ("min", "max")]
-MAX_BROADCAST_BOXES = 100_000
+#: Cells along the wider side of the finest grid, as a power of two.
+FINEST = 30
 
 
 def _inside() -> F.Column:
     cond = F.lit(True)
-    inf = float("inf")
     for a in "xyz":
-        lo = F.coalesce(F.col(f"min_{a}"), F.lit(-inf))
-        hi = F.coalesce(F.col(f"max_{a}"), F.lit(inf))
-        cond = cond & (F.col(a) >= lo) & (F.col(a) <= hi)
+        cond = cond & (F.col(a) >= F.col(f"min_{a}")) & (F.col(a) <= F.col(f"max_{a}"))
     return cond
 
 
-def clip_to_boxes(points: DataFrame, boxes: DataFrame, cell: float = 1000.0, max_cells: int = 10_000) -> DataFrame:
+def xy_extent(points: DataFrame) -> tuple[float, float, float, float]:
+    """Smallest and largest finite x, then y; zeros without any."""
+    known = {a: F.when(F.abs(F.col(a)) < float("inf"), F.col(a)) for a in "xy"}
+    row = points.agg(*[fn(known[a]) for a in "xy" for fn in (F.min, F.max)]).first()
+    return tuple(v or 0.0 for v in row)
+
+
+def clip_to_boxes(points: DataFrame, boxes: DataFrame, cell: float = 1000.0, extent=None) -> DataFrame:
     """Every (box, point) pair with the point inside the box.
 
     ``points`` needs ``x``, ``y``, ``z``; ``boxes`` needs ``box_id`` and the
     six bounds.  The result has the box id, every point column and nothing
-    else.
+    else.  ``cell`` is the width of the finest cells.  ``extent`` is what
+    ``xy_extent`` gives for the points, or for more rows than those; without
+    it the points are read once more to find it.
     """
-    b = boxes.select("box_id", *BOUNDS)
-    finite_xy = F.lit(True)
-    for c in ("min_x", "max_x", "min_y", "max_y"):
-        finite_xy = finite_xy & F.col(c).isNotNull()
-    cx0, cx1 = F.floor(F.col("min_x") / cell), F.floor(F.col("max_x") / cell)
-    cy0, cy1 = F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell)
-    ordered = (F.col("min_x") <= F.col("max_x")) & (F.col("min_y") <= F.col("max_y"))
-    n_cells = (cx1 - cx0 + 1) * (cy1 - cy0 + 1)
-    b = b.withColumn("_gridded", F.coalesce(finite_xy & ordered & (n_cells <= max_cells), F.lit(False)))
-    # Boxes with min above max on x or y hold nothing and never reach a join.
-    b = b.where(~(F.coalesce(F.col("min_x") > F.col("max_x"), F.lit(False)) | F.coalesce(F.col("min_y") > F.col("max_y"), F.lit(False))))
-    gridded = (
-        b.where("_gridded")
-        .withColumn("_cx", F.explode(F.sequence(cx0.cast("long"), cx1.cast("long"))))
-        .withColumn("_cy", F.explode(F.sequence(cy0.cast("long"), cy1.cast("long"))))
-        .drop("_gridded")
+    x0, x1, y0, y1 = extent or xy_extent(points)
+    finest = max(cell, (x1 - x0) / 2**FINEST, (y1 - y0) / 2**FINEST)
+    on_x = lambda v: F.least(F.greatest(v, F.lit(x0)), F.lit(x1)) - x0
+    on_y = lambda v: F.least(F.greatest(v, F.lit(y0)), F.lit(y1)) - y0
+    inf = float("inf")
+    sides = {c: F.coalesce(F.col(c), F.lit(-inf if c.startswith("min") else inf)) for c in BOUNDS}
+    width = F.greatest(on_x(F.col("max_x")) - on_x(F.col("min_x")), on_y(F.col("max_y")) - on_y(F.col("min_y")))
+    size = finest * F.pow(F.lit(2.0), F.col("_grid"))
+    cells = lambda at, a: F.sequence(F.floor(at(F.col(f"min_{a}")) / size), F.floor(at(F.col(f"max_{a}")) / size))
+    placed = (
+        boxes.select("box_id", *[sides[c].alias(c) for c in BOUNDS])
+        # A box with a minimum above its maximum holds nothing.
+        .where("min_x <= max_x and min_y <= max_y and min_z <= max_z")
+        .withColumn("_grid", F.when(width <= finest, 0).otherwise(F.ceil(F.log2(width / finest))).cast("int"))
+    )
+    grids = sorted(r[0] for r in placed.select("_grid").distinct().collect())
+    gridded = placed.withColumn("_cx", F.explode(cells(on_x, "x"))).withColumn("_cy", F.explode(cells(on_y, "y")))
+    pts = points.where("x is not null and y is not null and z is not null").withColumn(
+        "_grid", F.explode(F.array(*map(F.lit, grids)).cast("array<int>"))
     )
-    pts = points.withColumns({"_cx": F.floor(F.col("x") / cell).cast("long"), "_cy": F.floor(F.col("y") / cell).cast("long")})
-    binned = pts.join(gridded, ["_cx", "_cy"]).where(_inside()).drop("_cx", "_cy", *BOUNDS)
-    wide = b.where(~F.col("_gridded")).drop("_gridded")
-    n_wide = wide.count()
-    if n_wide == 0:
-        return binned
-    if n_wide > MAX_BROADCAST_BOXES:
-        raise ValueError(f"{n_wide} boxes are open or span more than {max_cells} cells; raise max_cells or cell size")
-    spread = points.join(F.broadcast(wide), _inside()).drop(*BOUNDS)
-    return binned.unionByName(spread)
+    pts = pts.withColumns({"_cx": F.floor(on_x(F.col("x")) / size), "_cy": F.floor(on_y(F.col("y")) / size)})
+    return pts.join(gridded, ["_grid", "_cx", "_cy"]).where(_inside()).drop("_grid", "_cx", "_cy", *BOUNDS)
 
 
 def grid_points(spark: SparkSession, folder: str, systems=("epsg:26911", "epsg:32611")) -> DataFrame:
@@ -82,10 +82,13 @@ def grid_points(spark: SparkSession, folder: str, systems=("epsg:26911", "epsg:3
 
 def clip_to_boxes_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every (box, point) pair, each box's points written as its own cloud and read back."""
-    pairs = clip_to_boxes(grid_points(spark, folder), read_boxes(spark, folder)).select("box_id", *KEY, *XYZ)
+    # Copies do not change the extent, so it comes from a plain scan.
+    extent = xy_extent(read_points(spark, folder))
+    pairs = clip_to_boxes(grid_points(spark, folder), read_boxes(spark, folder), extent=extent)
+    pairs = pairs.select("box_id", *KEY, *XYZ)
     out = os.path.join(output_root(spark, "clip_to_boxes", out_dir), "boxes")
     write_box_clouds(pairs, out)
-    return spark.read.parquet(out).select(F.col("box_id").cast("long"), *KEY, *XYZ)
+    return spark.read.schema(pairs.schema).parquet(out).select("box_id", *KEY, *XYZ)
 
 
 def write_box_clouds(pairs: DataFrame, out_dir: str) -> None:
@@ -96,7 +99,8 @@ def write_box_clouds(pairs: DataFrame, out_dir: str) -> None:
 def box_point_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Points inside each box; boxes with none report 0."""
     boxes = read_boxes(spark, folder)
-    counts = clip_to_boxes(grid_points(spark, folder), boxes).groupBy("box_id").agg(F.count(F.lit(1)).alias("points"))
+    inside = clip_to_boxes(grid_points(spark, folder), boxes, extent=xy_extent(read_points(spark, folder)))
+    counts = inside.groupBy("box_id").agg(F.count(F.lit(1)).alias("points"))
     return boxes.select("box_id", F.regexp_replace("name", r"^\s+|\s+$", "").alias("name")).join(
         counts, "box_id", "left"
     ).select("box_id", "name", F.coalesce("points", F.lit(0)).cast("long").alias("points"))
