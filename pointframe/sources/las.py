@@ -207,7 +207,7 @@ def _decode_one(r: dict, ppc: int, step: int = 1 << 20):
 def _point_batch(uri, local, r, ppc, xyz):
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.full(len(local), uri, dtype=object), pa.string()),
+            pa.repeat(uri, len(local)),
             pa.array(local + r["point_start"]),
             pa.array(local // ppc + r["chunk_start"]),
             pa.array(xyz[:, 0]), pa.array(xyz[:, 1]), pa.array(xyz[:, 2]),
@@ -268,9 +268,9 @@ def read_las(
     headers are read first in one parallel job (one small read per file); a
     bad signature, a truncated file, or LAZ data without a codec fails with
     an error that names the file.  The record ranges are then planned from
-    that one-row-per-file metadata, as Spark plans file splits, and each range
-    becomes exactly one partition, so the scan's parallelism follows the
-    data, not the file count.
+    that one-row-per-file metadata, as Spark plans file splits, and neighbouring
+    small ones share a partition, so the scan's parallelism follows the data,
+    not the file count.
     """
     check_chunk_size(points_per_chunk)
     headers = sorted((r.asDict() for r in read_las_headers(spark, path).collect()), key=lambda h: (h["name"], h["path"]))
@@ -285,15 +285,20 @@ def read_las(
                     "(install laspy with lazrs or laszip)"
                 )
     rows = _plan(headers, points_per_chunk, records_per_task, continuous, max_points)
-    n = len(rows)
-    if n == 0:
+    if not rows:
         return spark.createDataFrame([], POINT_OUT_SCHEMA)
-    rdd = (
-        spark.sparkContext.parallelize([(r["range_id"], r) for r in rows], min(n, 1 << 15))
-        .partitionBy(n, lambda k: int(k))
-        .values()
-    )
-    return spark.createDataFrame(rdd, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk), POINT_OUT_SCHEMA)
+    # Small files share a task; no task reads more than ``records_per_task``.
+    total = sum(r["count"] for r in rows)
+    most = min(records_per_task, -(-total // spark.sparkContext.defaultParallelism))
+    packs, room = [], 0
+    for r in rows:
+        if not packs or r["count"] > room:
+            packs.append([])
+            room = most
+        packs[-1].append(r)
+        room -= r["count"]
+    ranges = spark.sparkContext.parallelize(packs, len(packs)).flatMap(list)
+    return spark.createDataFrame(ranges, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk), POINT_OUT_SCHEMA)
 
 
 def _plan(headers: list, points_per_chunk: int, records_per_task: int, continuous: bool, max_points: int | None) -> list:

@@ -49,6 +49,11 @@ from .tables import finite
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
+VERSIONS = frozenset(f"1.{minor}" for minor in HEADER_SIZE)
+
+#: Files that one writing task keeps open at a time.
+OPEN_FILES = 64
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -102,7 +107,7 @@ def header_defaults(headers: DataFrame) -> DataFrame:
         fixes[f"scale_{a}"] = F.when(s.isNull() | (s == 0) | F.isnan(s), F.lit(0.01)).otherwise(s)
         fixes[f"offset_{a}"] = F.coalesce(F.col(f"offset_{a}"), F.lit(0.0))
     df = headers.withColumns(fixes)
-    min_len = F.element_at(F.array(*[F.lit(v) for v in MIN_RECORD_LENGTH]), F.col("point_format") + 1)
+    min_len = F.get(F.array(*[F.lit(v) for v in MIN_RECORD_LENGTH]), F.col("point_format"))
     rec = F.col("record_length") if "record_length" in headers.columns else F.lit(None)
     df = df.withColumn("record_length", F.greatest(F.coalesce(rec.cast("int"), min_len), min_len))
     if "crs" not in df.columns:
@@ -182,6 +187,8 @@ def _write_batch(batch, staging, stats, handles):
         data_offset, size = int(doff[g[0]]), int(reclen[g[0]])
         fd = handles.get(key)
         if fd is None:
+            if len(handles) >= OPEN_FILES:
+                os.close(handles.pop(next(iter(handles))))
             fd = handles[key] = os.open(staging_file(staging, key), os.O_RDWR | os.O_CREAT, 0o644)
         p = pos[g]
         # Runs of consecutive positions are written with one call each.
@@ -221,7 +228,8 @@ def write_las_files(
     ``out_dir``) and optionally ``version``, ``point_format``,
     ``record_length``, ``scale_*``, ``offset_*`` and ``crs``.  Returns one
     result per header row: status ``written``, ``rejected`` (a stored integer
-    would not fit in 32 bits; nothing is published) or ``target_exists``
+    would not fit in 32 bits, or there is no such version or point format;
+    nothing is published) or ``target_exists``
     (with ``on_exists="skip"``), the number of points written, the number
     quarantined and the bounds of the stored coordinates.
 
@@ -239,7 +247,8 @@ def write_las_files(
     point is read, and again right before publishing.
     """
     offsets = [f"offset_{a}" for a in "xyz"]
-    given = headers.withColumns({c: F.col(c) if c in headers.columns else F.lit(None).cast("double") for c in offsets})
+    optional = {"version": "string", "point_format": "int", **{f"scale_{a}": "double" for a in "xyz"}, **dict.fromkeys(offsets, "double")}
+    given = headers.withColumns({c: F.lit(None).cast(t) for c, t in optional.items() if c not in headers.columns})
     hdr = header_defaults(given.withColumns({f"_given_{c}": F.col(c) for c in offsets}))
     hdr = hdr.withColumn("_key", F.col(key_col).cast("string"))
     if publish_order:
@@ -254,6 +263,9 @@ def write_las_files(
         target = os.path.join(out_dir, r["target"])
         r["_target"] = target
         r["_overwrite"] = bool(r["overwrite"]) if r.get("overwrite") is not None else overwrite
+        if r["version"] not in VERSIONS or not 0 <= r["point_format"] < len(MIN_RECORD_LENGTH):
+            results[r["_key"]] = _result(r, "rejected", 0)
+            continue
         if os.path.exists(target) and not r["_overwrite"]:
             if on_exists == "skip":
                 results[r["_key"]] = _result(r, "target_exists")
