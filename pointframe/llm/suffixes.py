@@ -47,17 +47,20 @@ def sampled(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if not len(rank):
         return rank.view(np.int64), rank.view(np.int64), start, count
     grams = w.every(GRAM)
-    at = np.full(len(rank), -1)
-    for k in range(WIDTH - GRAM, -1, -1):
-        at = np.where(grams[start + k] == rank, start + k, at)
+    # The first window of a run holds the gram's first place in it, and the last window its last.
+    at, last, end = np.full(len(rank), -1), np.full(len(rank), -1), start + count - 1
+    for k in range(WIDTH - GRAM + 1):
+        back = WIDTH - GRAM - k
+        at = np.where(grams[start + back] == rank, start + back, at)
+        last = np.where(grams[end + k] == rank, end + k, last)
     whole = w.stretches(start, count + WIDTH - 1) >> np.uint64(64 - WHOLE_BITS)
     sides = []
     for begin in (at - STEP, at):
         fits = (begin >= 0) & (begin + GRAM + STEP <= w.size)
         longer = w.stretches(np.where(fits, begin, 0), np.full(len(at), min(GRAM + STEP, w.size)))
         code = np.where(fits, longer % np.uint64(OPEN - 1) + np.uint64(1), np.uint64(NO_ROOM))
-        # A stretch with several equal grams may match at any of them.
-        sides.append(np.where(count > WIDTH - GRAM + 1, np.uint64(OPEN), code))
+        # A stretch that holds its gram more than once may match at any of them.
+        sides.append(np.where(at < last, np.uint64(OPEN), code))
     ranks = (whole << np.uint64(2 * SIDE_BITS)) | (sides[0] << np.uint64(SIDE_BITS)) | sides[1]
     return rank.view(np.int64), ranks.view(np.int64), start, count
 
