@@ -1,7 +1,8 @@
 """Mix sources to target weights.
 
 A mix takes more words from sources that weigh more and repeats their documents where needed, but
-never takes a source, or a document, more than twice.  Targets come from water-filling: the wanted
+never takes a source, or a document, more than twice.  Documents are taken whole, so a source passes its
+target by less than one document.  Targets come from water-filling: the wanted
 number of words is shared by weight, sources that would be repeated too often stop at their limit,
 and what they leave over is shared again.
 
@@ -154,10 +155,10 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS) -> DataFrame:
 def plan_draws(docs: DataFrame, slim: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Sized documents with their source's columns, ``draws`` and ``shards``.
 
-    ``draws`` has the words taken in each pass over the source, ``shards`` the output shard of each
-    pass, null where nothing is drawn.  A source's documents are laid out in a fixed pseudo-random order,
-    as many times as they may be repeated, and the mix takes the first ``target`` words of that; the last
-    document may be taken in part.  Null texts and texts without words have size 0 and are not taken.
+    ``draws`` has the words taken in each pass over the source, all of the document's or none, ``shards`` the
+    output shard of each pass, null where nothing is drawn.  A source's documents are laid out in a fixed
+    pseudo-random order, as many times as they may be repeated, and the mix takes every document that starts
+    within the first ``target`` words of that.  Null texts and texts without words have size 0 and are not taken.
     ``slim`` is the same documents without their texts, already computed.
     """
     sources = materialize(source_targets(slim))
@@ -182,13 +183,13 @@ def plan_draws(docs: DataFrame, slim: DataFrame, shards: int = SHARDS) -> DataFr
         Window.partitionBy("source_no", "_block").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, -1)
     )
     start = F.col("_first") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    left = lambda k: F.greatest(F.lit(0), F.least(F.col("size"), wanted - k * F.col("source_size") - F.col("_start")))
+    drawn_words = lambda k: F.when(k * F.col("source_size") + F.col("_start") < wanted, F.col("size")).otherwise(0)
     slot = lambda k: k * F.col("blocks") + F.col("_block")
     shard = lambda k: F.when(F.get("draws", F.lit(k)) > 0, F.size(F.filter("ends", lambda end: end <= slot(k))))
     return (
         placed.join(starts.select("source_no", "_block", "_first"), ["source_no", "_block"])
         .withColumn("_start", start)
-        .withColumn("draws", F.array(*(left(k) for k in range(MAX_REPEATS))))
+        .withColumn("draws", F.array(*(drawn_words(k) for k in range(MAX_REPEATS))))
         .withColumn("shards", F.array(*(shard(k) for k in range(MAX_REPEATS))))
         .drop("_start", "_first", "_block", "ends")
     )
@@ -197,19 +198,14 @@ def plan_draws(docs: DataFrame, slim: DataFrame, shards: int = SHARDS) -> DataFr
 def draw_mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The mixed documents: a row for every time one is taken, dealt to shards and shuffled inside them.
 
-    The rows have the columns of ``docs``.  A document taken in part keeps its first words, joined by spaces.
+    The rows have the columns of ``docs``, and their texts are unchanged.
     """
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source")
     rows = sized(whole).drop("text")
     dealt = plan_draws(rows, materialize(rows.select("source", "size", "_order")), shards)
-    taken = dealt.select(
-        "doc", "size", "_order", F.posexplode(F.arrays_zip("draws", "shards")).alias("_pass", "_draw")
-    ).where(F.col("_draw.draws") > 0)
-    part = F.when(F.col("_draw.draws") == F.col("size"), F.col("doc.text")).otherwise(
-        F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), F.col("_draw.draws").cast("int")), " ")
-    )
+    taken = dealt.select("doc", "_order", F.posexplode(F.arrays_zip("draws", "shards")).alias("_pass", "_draw"))
     return (
-        taken.withColumn("doc", F.col("doc").withField("text", part))
+        taken.where(F.col("_draw.draws") > 0)
         .repartition(shards, F.col("_draw.shards"))
         .sortWithinPartitions("_draw.shards", F.xxhash64("_order", "_pass", F.lit(SEED)))
         .select("doc.*")
