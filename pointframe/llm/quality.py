@@ -1,10 +1,11 @@
 """Quality rules with a verdict per host.
 
-Every document is measured against a few rules.  Rule failures are then added up by host, and each
-host's failure rate is shrunk towards the rate of all hosts with a beta prior fitted to the hosts
-themselves, so that a host with three pages is not judged by three pages.  The host's verdict is
-joined back: documents of trusted hosts may fail one rule, all others none.  A document that fails
-no rule is always kept.
+Every document is measured against a few rules.  Rule failures are then added up by host, over the
+documents that pass the base rules, and each host's failure rate is shrunk towards the rate of all hosts
+with a beta prior fitted to the hosts themselves, so that a host with three pages is not judged by three
+pages.  Hosts that are clearly better than the prior expects are trusted; where hosts differ no more than
+by chance, none is.  The host's verdict is joined back: documents of trusted hosts may fail one rule, all
+others none.  A document that passes the base rules and fails no other is always kept.
 
 Everything is built from DataFrame functions.
 """
@@ -28,8 +29,8 @@ MAX_REPEATED_WORDS = 0.3
 MAX_REPEATED_LINES = 0.4
 WORD_LENGTH = (2.0, 12.0)
 
-#: Hosts whose shrunken failure rate stays below this are trusted.
-TRUSTED_RATE = 0.02
+#: Hosts are trusted below this share of the common failure rate, or one standard deviation of the prior below it.
+TRUSTED_SHARE = 0.5
 
 
 #: Bits of a sorted window that hold its position; texts hold fewer words than that.
@@ -90,33 +91,42 @@ def failed_rules(m: Column) -> Column:
 
 
 def host_rates(docs: DataFrame, host: str, failed: Column) -> DataFrame:
-    """One row per host: its share of failing documents, shrunk by a beta prior fitted to all hosts.
+    """One row per host: its share of failing documents, shrunk by a beta prior fitted to all hosts, and ``trusted``.
 
-    The prior matches the mean and the spread of the hosts' rates (method of moments).  Where the
-    spread is no larger than chance explains, hosts share the common rate.
+    Documents with a null in ``failed`` do not count; a host without others has the common rate.  The prior
+    matches the mean and the spread of the hosts' rates (method of moments).  Where the spread is no larger
+    than chance explains, hosts share the common rate.
     """
-    n, bad, rate = F.col("_n"), F.col("_bad"), F.col("_bad") / F.col("_n")
-    hosts = docs.groupBy(host).agg(F.count(F.lit(1)).alias("_n"), F.sum(failed.cast("long")).alias("_bad"))
+    n, bad = F.col("_n"), F.col("_bad")
+    hosts = docs.groupBy(host).agg(
+        F.count(failed).alias("_n"), F.coalesce(F.sum(failed.cast("long")), F.lit(0)).alias("_bad")
+    )
     moments = hosts.agg(
-        (F.sum(bad) / F.sum(n)).alias("_mean"), F.var_samp(rate).alias("_var"), F.avg(1 / n).alias("_inverse")
+        F.coalesce(F.try_divide(F.sum(bad), F.sum(n)), F.lit(0.0)).alias("_mean"),
+        F.var_samp(F.try_divide(bad, n)).alias("_var"),
+        F.coalesce(F.avg(F.try_divide(F.lit(1), n)), F.lit(0.0)).alias("_inverse"),
     )
     mean = F.col("_mean")
     between = F.greatest(F.coalesce(F.col("_var"), F.lit(0.0)) - mean * (1 - mean) * F.col("_inverse"), F.lit(1e-6))
     strength = F.greatest(mean * (1 - mean) / between - 1, F.lit(1.0))
-    return hosts.join(F.broadcast(moments)).select(
-        host, ((bad + strength * mean) / (n + strength)).alias("host_rate")
+    deviation = F.sqrt(mean * (1 - mean) / (strength + 1))
+    return (
+        hosts.join(F.broadcast(moments))
+        .withColumn("host_rate", (bad + strength * mean) / (n + strength))
+        .withColumn("trusted", F.col("host_rate") < F.greatest(TRUSTED_SHARE * mean, mean - deviation))
+        .select(host, "host_rate", "trusted")
     )
 
 
 def judge(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Measured documents with ``failed_rules``, ``host_rate``, ``base_failed`` and ``kept``.
+    """Measured documents with ``failed_rules``, ``host_rate``, ``trusted``, ``base_failed`` and ``kept``.
 
     Texts without words fail the base rule; a null host is a host of its own.  Repeated rows are
     judged alike and all returned.
     """
     m = F.col("measures")
-    rates = host_rates(measured.select(host, "measures"), host, base_failed(m) | (failed_rules(m) > 0))
-    allowed = F.when(F.col("host_rate") < TRUSTED_RATE, 1).otherwise(0)
+    rates = host_rates(measured.select(host, "measures"), host, F.when(~base_failed(m), failed_rules(m) > 0))
+    allowed = F.when(F.col("trusted"), 1).otherwise(0)
     return (
         join_per_key(measured, rates, host)
         .withColumn("failed_rules", failed_rules(m))
