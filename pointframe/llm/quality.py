@@ -33,19 +33,14 @@ WORD_LENGTH = (2.0, 12.0)
 TRUSTED_SHARE = 0.5
 
 
-#: Bits of a sorted window that hold its position; texts hold fewer words than that.
-POSITION_BITS = 28
-
-
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct ``measures``: words, their characters, symbols, repeated lines and repeated words.
 
     A word is repeated when it lies in a 3-word window that occurs at least twice in the text.  Windows
-    are hashed to 64 bits; sorted by the upper bits with the position below them, equal windows become
-    neighbours.  The steps are separate projections, so that the sorts run on plain long arrays.
+    are hashed to 64 bits and sorted with their positions, so that equal windows become neighbours.  The
+    steps are separate projections, so that each is computed once.
     """
-    place = F.lit((1 << POSITION_BITS) - 1).cast("long")
-    same = lambda x, y: F.coalesce(F.shiftright(x.bitwiseXOR(y), POSITION_BITS) == 0, F.lit(False))
+    same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
     t = F.coalesce(F.col(text), F.lit(""))
     df = computed(docs, _w=words(F.col(text)), _l=F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD)))
     df = computed(
@@ -55,12 +50,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         _dup=F.size("_l") - F.size(F.array_distinct("_l")),
         _lines=F.size("_l"),
     ).drop("_w", "_l")
-    window = lambda x, i: (
-        F.xxhash64(x, F.get("_h", i + 1), F.get("_h", i + 2)).bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long"))
+    window = lambda x, i: F.struct(
+        F.xxhash64(x, F.get("_h", i + 1), F.get("_h", i + 2)).alias("hash"), i.cast("long").alias("at")
     )
     df = computed(df, _s=F.sort_array(F.transform(F.slice("_h", F.lit(1), F.greatest(F.size("_h") - 2, F.lit(0))), window)))
     twice = F.filter("_s", lambda x, k: same(x, F.get("_s", k - 1)) | same(x, F.get("_s", k + 1)))
-    df = computed(df, _p=F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(place))))
+    df = computed(df, _p=F.sort_array(F.transform(twice, lambda x: x["at"])))
     added = F.transform("_p", lambda x, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_p", k + 1) - x, F.lit(3))))
     measures = F.struct(
         F.size("_h").cast("long").alias("n_words"),
