@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.llm.common import WORDS, map_texts, read_table
+from pointframe.llm.common import map_texts, read_table
 from pointframe.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,6 +30,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 
+#: Terms are cut at any white space, as ``str.split`` does: names also stand next to no-break or ideographic spaces.
+UNSPACED = re.compile(r"\S+")
 #: Words on either side of an entity that count as its surroundings.
 REACH = 5
 #: Different surroundings in which a term has to appear near the entity.
@@ -88,8 +90,8 @@ def surroundings(text: str) -> list[dict]:
     out = []
     for kind, start, end in entities(text):
         # Words are cut from a stretch around the entity; a word longer than that is no term.
-        before = [term(w) for w in WORDS.findall(text, max(0, start - 40 * REACH), start)][-REACH:]
-        after = [term(w) for w in WORDS.findall(text, end, end + 40 * REACH)][:REACH]
+        before = [term(w) for w in UNSPACED.findall(text, max(0, start - 40 * REACH), start)][-REACH:]
+        after = [term(w) for w in UNSPACED.findall(text, end, end + 40 * REACH)][:REACH]
         terms = sorted({t for t in before + after if len(t) > 2 and not DIGIT.search(t) and "@" not in t})
         out.append({"entity": f"{kind}:{text[start:end].lower()}", "terms": terms, "context": " ".join(before + after)})
     return out
@@ -169,7 +171,7 @@ def find_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
             return lambda text: (
                 [
                     {"kind": TERM, "start": m.start(), "end": m.end()}
-                    for m in (WORDS.finditer(text) if any(term(w) in look for w in text.split()) else ())
+                    for m in (UNSPACED.finditer(text) if any(term(w) in look for w in text.split()) else ())
                     if term(m[0]) in look
                 ],
             )
