@@ -37,8 +37,12 @@ PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 
 #: White space as ``\\s`` in ``PIECE`` has it, which ``re`` sees differently.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Cuts a text where ``PIECE`` cuts it too: a word with what sticks to it stays one, and is cut further by itself.
-WORDLIKE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Latin letters, and what surely ends a run of letters.
+LATIN, NO_LETTER = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", rf"!-@\[-`{{-~{SPACE}"
+#: Cuts a text where ``PIECE`` cuts it too: Latin words are pieces, and what else lies between spaces is cut further later.
+WORDLIKE = re.compile(
+    rf" ?[{LATIN}]++(?=[{NO_LETTER}]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
 
 NEVER = 1 << 60
 #: Words are kept up to this length; words and pairs of tokens are forgotten when there are this many.
