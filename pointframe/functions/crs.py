@@ -271,8 +271,10 @@ def from_geographic(m, system: System, lat, lon):
 
 
 def transform_arrays(src: str, dst: str, x: np.ndarray, y: np.ndarray):
-    """Reproject NumPy arrays from ``src`` to ``dst`` (authority axis order)."""
+    """Reproject NumPy arrays from ``src`` to ``dst`` (authority axis order); half positions become NaN."""
     s, d = parse_crs(src), parse_crs(dst)
+    half = np.isnan(x) | np.isnan(y)
+    x, y = np.where(half, np.nan, x), np.where(half, np.nan, y)
     if s.same_grid(d):
         return x, y
     m = NumpyMath()

@@ -27,6 +27,7 @@ from ..sources.tables import check_chunk_size, chunk_of
 
 XYZ = ("x", "y", "z")
 _ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(), T.DoubleType: pa.float64()}
+_KEY_ARROW = {**_ARROW, T.BooleanType: pa.bool_()}
 CHUNK_KEY = ("file_id", "chunk_id")
 ORDER = "point_index"
 
@@ -234,9 +235,10 @@ def _null_mask(f, f_args, f_kwargs, isnull: np.ndarray, out: np.ndarray) -> np.n
     Nulls enter ``f`` as NaN.  To tell them from real NaN afterwards, ``f`` is
     also applied to the 0/1 null indicators and to zeros: an output cell is
     null when it is NaN and depends on a null input, so nulls move with their
-    values (a swap moves them, a shift keeps them in place).
+    values (a swap moves them, a shift keeps them in place).  Where ``f``
+    changes the number of rows, NaN stays NaN.
     """
-    if out.shape != isnull.shape or not isnull.any():
+    if len(out) != len(isnull) or not isnull.any():
         return np.zeros(out.shape, dtype=bool)
     ind = isnull.astype(np.float64)
     hit = np.asarray(f(ind, *f_args, **f_kwargs), dtype=np.float64)
@@ -290,6 +292,7 @@ def map_chunks(
     chunk_cols: Sequence[str] = CHUNK_KEY,
     order: str = ORDER,
     cols: Sequence[str] = XYZ,
+    out_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace each whole chunk by ``f(chunk_array, *f_args, **f_kwargs)``.
 
@@ -298,27 +301,63 @@ def map_chunks(
     for missing values.  ``f`` may change the number of rows, so the output
     rows carry no source identity: each gets ``pos``, its 0-based position in
     the returned array.  A chunk holds at most ``points_per_chunk`` rows, which
-    bounds the memory of every group.
+    bounds the memory of every group.  ``out_cols`` names the columns of the
+    returned array where they are not those given to ``f``.
     """
-    f_kwargs = f_kwargs or {}
+    f_kwargs, out_cols = f_kwargs or {}, out_cols or cols
     key_fields = [df.schema[c] for c in chunk_cols]
     out_schema = T.StructType(
         [T.StructField(k.name, k.dataType) for k in key_fields]
         + [T.StructField("pos", T.LongType())]
-        + [T.StructField(c, T.DoubleType()) for c in cols]
+        + [T.StructField(c, T.DoubleType()) for c in out_cols]
     )
 
     def _apply(table: pa.Table) -> pa.Table:
         table = table.sort_by(order)
         vals, isnull = _from_arrow([table.column(c).combine_chunks() for c in cols])
         out = np.asarray(f(vals, *f_args, **f_kwargs), dtype=np.float64)
-        if out.ndim != 2 or out.shape[1] != len(cols):
-            raise ValueError(f"chunk function must return an (m, {len(cols)}) array, got {out.shape}")
+        if out.ndim != 2 or out.shape[1] != len(out_cols):
+            raise ValueError(f"chunk function must return an (m, {len(out_cols)}) array, got {out.shape}")
         m = out.shape[0]
         mask = _null_mask(f, f_args, f_kwargs, isnull, out)
         arrays = [pa.repeat(table.column(k.name)[0], m).cast(_ARROW[type(k.dataType)]) for k in key_fields]
         arrays.append(pa.array(np.arange(m, dtype=np.int64)))
-        arrays += [_to_arrow(out[:, i], mask[:, i]) for i in range(len(cols))]
+        arrays += [_to_arrow(out[:, i], mask[:, i]) for i in range(len(out_cols))]
         return pa.Table.from_arrays(arrays, names=out_schema.fieldNames())
 
     return df.select(*chunk_cols, order, *cols).groupBy(*chunk_cols).applyInArrow(_apply, out_schema)
+
+
+def split_chunks(
+    df: DataFrame,
+    f: Callable,
+    keys: Sequence,
+    f_args=(),
+    f_kwargs=None,
+    chunk_cols: Sequence[str] = CHUNK_KEY,
+    order: str = ORDER,
+    cols: Sequence[str] = XYZ,
+    branch_col: str = "branch",
+) -> DataFrame:
+    """Label every point with the branch that a function of its whole chunk names.
+
+    ``f(chunk_array, *f_args, **f_kwargs)`` gets ``cols`` of a chunk in ``order``, with NaN for missing values, and
+    returns one key for each point, or None.  Points whose key is not among ``keys`` (all strings, all integers or all
+    booleans) are dropped.  All columns stay; see :func:`branches` for one DataFrame per key.
+    """
+    f_kwargs, keys = f_kwargs or {}, list(keys)
+    kind = {bool: T.BooleanType(), int: T.LongType()}.get(type(keys[0]) if keys else str, T.StringType())
+    kept = [c for c in df.columns if c != branch_col]
+    schema = T.StructType([T.StructField(branch_col, kind), *(df.schema[c] for c in kept)])
+
+    def _apply(table: pa.Table) -> pa.Table:
+        table = table.sort_by(order)
+        vals, _ = _from_arrow([table.column(c).combine_chunks() for c in cols])
+        named = [k.item() if isinstance(k, np.generic) else k for k in f(vals, *f_args, **f_kwargs)]
+        if len(named) != table.num_rows:
+            raise ValueError(f"split function must return {table.num_rows} keys, got {len(named)}")
+        known = [k if k in keys else None for k in named]
+        labelled = table.select(kept).add_column(0, branch_col, pa.array(known, _KEY_ARROW[type(kind)]))
+        return labelled.filter(pc.is_valid(labelled.column(0)))
+
+    return df.groupBy(*chunk_cols).applyInArrow(_apply, schema)

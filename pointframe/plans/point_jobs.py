@@ -196,6 +196,32 @@ def split_by_class_job(
     return spark.read.parquet(out).select("branch", *KEY, *XYZ, "classification")
 
 
+def height_in_chunk(chunk: np.ndarray) -> np.ndarray:
+    """x, y, z and the height of z above the chunk's lowest."""
+    z = chunk[:, 2]
+    low = np.min(z[~np.isnan(z)], initial=np.inf)
+    return np.column_stack([chunk, z - low])
+
+
+def height_bands(chunk: np.ndarray, middle: float, upper: float) -> list[str | None]:
+    """Which of three bands each point's height is in, none where it has no height."""
+    names = np.array(["lower", "middle", "upper", None], dtype=object)
+    height = chunk[:, 3]
+    return names[np.where(np.isnan(height), 3, (height >= middle).astype(int) + (height >= upper))].tolist()
+
+
+def chunk_functions_then_split_job(
+    spark: SparkSession, folder: str, points_per_chunk: int = 1000, keys=("lower", "middle"), out_dir: str | None = None
+) -> DataFrame:
+    """Heights above each chunk's lowest point, then one branch for each requested band, written and read back."""
+    pts = distinct_points_by_chunk(read_points(spark, folder).select(*KEY, *XYZ), points_per_chunk)
+    high = ops.map_chunks(pts, height_in_chunk, out_cols=[*XYZ, "height"])
+    labelled = ops.split_chunks(high, height_bands, keys, f_args=(50,), f_kwargs={"upper": 200}, order="pos", cols=[*XYZ, "height"])
+    out = os.path.join(output_root(spark, "chunk_functions_then_split", out_dir), "branches")
+    write_branches(labelled, out, keys)
+    return spark.read.parquet(out).select("branch", "file_id", "chunk_id", "pos", *XYZ, "height")
+
+
 def write_branches(labelled: DataFrame, out_dir: str, keys, branch_col: str = "branch") -> None:
     """Write every branch to its own folder in one pass; empty branches too.
 

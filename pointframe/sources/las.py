@@ -173,16 +173,16 @@ def _plan_schema() -> T.StructType:
     )
 
 
-def _decode_ranges(ppc: int):
+def _decode_ranges(ppc: int, records: bool):
     def run(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                yield from _decode_one(r, ppc)
+                yield from _decode_one(r, ppc, records=records)
 
     return run
 
 
-def _decode_one(r: dict, ppc: int, step: int = 1 << 20):
+def _decode_one(r: dict, ppc: int, step: int = 1 << 20, records: bool = False):
     uri, first, count, reclen = r["path"], r["first"], r["count"], r["record_length"]
     if r["compressed"]:
         yield from _decode_compressed(r, ppc)
@@ -200,10 +200,17 @@ def _decode_one(r: dict, ppc: int, step: int = 1 << 20):
             ints = np.ndarray((n, 3), dtype="<i4", buffer=raw, strides=(reclen, 4))
             xyz = ints * scale + offset
             local = np.arange(first + done, first + done + n, dtype=np.int64)
-            yield _point_batch(uri, local, r, ppc, xyz)
+            points = _point_batch(uri, local, r, ppc, xyz)
+            yield points.append_column("record", _cut(raw, n, reclen)) if records else points
             done += n
 
 
+def _cut(raw: bytes, n: int, size: int) -> pa.Array:
+    """``n`` values of ``size`` bytes each, without copying them."""
+    ends = np.arange(0, (n + 1) * size, size, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(raw)])
+
+
 def _point_batch(uri, local, r, ppc, xyz):
     return pa.RecordBatch.from_arrays(
         [
@@ -261,10 +268,12 @@ def read_las(
     records_per_task: int = 2_000_000,
     continuous: bool = False,
     max_points: int | None = None,
+    records: bool = False,
 ) -> DataFrame:
     """Read the LAS/LAZ files under ``path`` as one row per point record.
 
-    Columns: ``path``, ``point_id``, ``chunk_id``, ``x``, ``y``, ``z``.  The
+    Columns: ``path``, ``point_id``, ``chunk_id``, ``x``, ``y``, ``z``, and with
+    ``records`` the bytes of the whole ``record`` (uncompressed files only).  The
     headers are read first in one parallel job (one small read per file); a
     bad signature, a truncated file, or LAZ data without a codec fails with
     an error that names the file.  The record ranges are then planned from
@@ -277,7 +286,7 @@ def read_las(
     for h in headers:
         if h["error"]:
             raise LasError(h["error"])
-    if laz_codec() is None:
+    if laz_codec() is None or records:
         for h in headers:
             if h["compressed"]:
                 raise LasError(
@@ -285,8 +294,9 @@ def read_las(
                     "(install laspy with lazrs or laszip)"
                 )
     rows = _plan(headers, points_per_chunk, records_per_task, continuous, max_points)
+    schema = T.StructType([*POINT_OUT_SCHEMA, *([T.StructField("record", T.BinaryType())] if records else [])])
     if not rows:
-        return spark.createDataFrame([], POINT_OUT_SCHEMA)
+        return spark.createDataFrame([], schema)
     # Small files share a task; no task reads more than ``records_per_task``.
     total = sum(r["count"] for r in rows)
     most = min(records_per_task, -(-total // spark.sparkContext.defaultParallelism))
@@ -298,7 +308,7 @@ def read_las(
         packs[-1].append(r)
         room -= r["count"]
     ranges = spark.sparkContext.parallelize(packs, len(packs)).flatMap(list)
-    return spark.createDataFrame(ranges, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk), POINT_OUT_SCHEMA)
+    return spark.createDataFrame(ranges, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk, records), schema)
 
 
 def _plan(headers: list, points_per_chunk: int, records_per_task: int, continuous: bool, max_points: int | None) -> list:

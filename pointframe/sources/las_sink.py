@@ -164,6 +164,7 @@ def _write_batch(batch, staging, stats, handles):
     pos = col("_pos", -1)
     ints = np.column_stack([col(c) for c in ("ix", "iy", "iz")])
     dec = np.column_stack([col(c, np.nan) for c in ("_dx", "_dy", "_dz")])
+    records = batch.column("record") if "record" in batch.schema.names else None
     order = np.lexsort((pos, fidx))
     f_sorted = fidx[order]
     starts = np.flatnonzero(np.r_[True, f_sorted[1:] != f_sorted[:-1]])
@@ -194,7 +195,10 @@ def _write_batch(batch, staging, stats, handles):
         # Runs of consecutive positions are written with one call each.
         breaks = np.flatnonzero(np.diff(p) != 1) + 1
         for run in np.split(np.arange(len(g)), breaks):
-            rec = np.zeros((len(run), size), dtype=np.uint8)
+            if records is None:
+                rec = np.zeros((len(run), size), dtype=np.uint8)
+            else:
+                rec = np.frombuffer(b"".join(records.take(pa.array(g[run])).to_pylist()), np.uint8).reshape(len(run), size).copy()
             rec[:, :12] = ints[g[run]].astype("<i4").view(np.uint8).reshape(len(run), 12)
             os.pwrite(fd, rec.tobytes(), data_offset + int(p[run[0]]) * size)
 
@@ -223,7 +227,9 @@ def write_las_files(
 ) -> list[dict]:
     """Write each key's points to its own uncompressed LAS file.
 
-    ``points`` holds ``key_col``, ``order_col`` and ``x``, ``y``, ``z``.
+    ``points`` holds ``key_col``, ``order_col`` and ``x``, ``y``, ``z``.  With a binary
+    column ``record``, of the file's record length, the other attributes are
+    taken from there; without it they are zero.
     ``headers`` holds one row per key with ``target`` (a path relative to
     ``out_dir``) and optionally ``version``, ``point_format``,
     ``record_length``, ``scale_*``, ``offset_*`` and ``crs``.  Returns one
@@ -326,7 +332,8 @@ def _write_records(spark, points, by_key, key_col, order_col, bucket_size, posit
         "_key string, " + ", ".join(f"{c} double" for c in cols[1:]) + ", _fidx long, _doff long, _reclen int",
     )
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    carry = [position_col] if position_col else order_cols
+    whole = [c for c in points.columns if c == "record"]
+    carry = [*([position_col] if position_col else order_cols), *whole]
     q = (
         points.select(F.col(key_col).cast("string").alias("_key"), *carry, "x", "y", "z")
         .join(hdr, "_key")
@@ -336,7 +343,7 @@ def _write_records(spark, points, by_key, key_col, order_col, bucket_size, posit
         .withColumns({f"i{a}": F.coalesce(F.col(f"i{a}"), F.lit(0).cast("long")) for a in "xyz"})
         .withColumns({f"_d{a}": F.col(f"i{a}") * F.col(f"scale_{a}") + F.col(f"offset_{a}") for a in "xyz"})
     )
-    keep = ["_fidx", "_doff", "_reclen", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_pos"]
+    keep = ["_fidx", "_doff", "_reclen", "_good", "_ovf", "ix", "iy", "iz", "_dx", "_dy", "_dz", "_pos", *whole]
     # The rows are read twice (bucket counts, then numbering), so keep them
     # unless the input is cached already.
     if cache_input:

@@ -74,7 +74,16 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+STRIP_SCHEMA = "strip_id bigint, path string, received_at timestamp, crs string"
+STRIP_POINT_SCHEMA = (
+    "strip_id bigint, point_index bigint, x double, y double, z double, classification int, gps_time double"
+)
+UPLOAD_SCHEMA = "upload_id bigint, name string, uploaded_at timestamp, content binary"
+
 SCHEMAS = {
+    "strip_files": STRIP_SCHEMA,
+    "strip_points": STRIP_POINT_SCHEMA,
+    "las_uploads": UPLOAD_SCHEMA,
     "cloud_points": POINT_SCHEMA,
     "cloud_files": FILE_SCHEMA,
     "clip_boxes": BOX_SCHEMA,
