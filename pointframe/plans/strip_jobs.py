@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.crs import reproject_by_column
 from ..operators.components import components
 from ..operators.spatial import link_within
+from ..operators.tiles import map_tiles, mean_around
 from ..session import materialize
 from ..sources.las_sink import output_root
 from ..sources.tables import SUPPORTED_CRS, finite, normalized_crs, read_table
@@ -172,3 +173,17 @@ def overlap_between_files_job(spark: SparkSession, folder: str) -> DataFrame:
         area.alias("area"),
         *(F.coalesce(f"points_{n}", F.lit(0).cast("bigint")).alias(f"points_{n}") for n in "ab"),
     )
+
+
+def smooth_ground_by_tiles_job(
+    spark: SparkSession, folder: str, radius: float = 25.0, tile: float = 200.0, origin: tuple[float, float] = (0.0, 0.0)
+) -> DataFrame:
+    """Each ground point's mean height over all ground points within ``radius`` metres, from any strip."""
+    raw = strip_points(spark, folder, SUPPORTED_CRS, where=(F.col("classification") == 2) & finite("x", "y", "z"))
+    points = reproject_by_column(raw.select(*KEY, "x", "y", "z", "crs"), "crs", "epsg:26911").where(finite("x", "y"))
+    whole = points.select(*KEY, *(F.rint(F.col(c) * 1000).alias(c) for c in "xy"), "z")  # in millimetres
+    smooth = map_tiles(
+        whole, mean_around, tile * 1000, radius * 1000, KEY, ["neighbours", "smooth_z"],
+        f_args=(radius * 1000,), origin=tuple(o * 1000 for o in origin),
+    )
+    return smooth.withColumn("neighbours", F.col("neighbours").cast("bigint"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .las_format import MIN_RECORD_LENGTH, LasError, parse_header
+from .point_records import ATTRIBUTES, decode_records
 from .tables import check_chunk_size
 
 HEADER_PROBE = 4096
@@ -66,6 +67,11 @@ POINT_OUT_SCHEMA = T.StructType(
 )
 
 
+#: What a point has besides its position.
+EXTRA = [c.split()[0] for c in ATTRIBUTES.split(", ")[3:]]
+EXTRA_TYPES = [T.DoubleType() if c.endswith("double") else T.IntegerType() for c in ATTRIBUTES.split(", ")[3:]]
+
+
 def local_path(uri: str) -> str:
     """File-system path of a ``file:`` URI (or a plain path)."""
     if uri.startswith("file:"):
@@ -166,6 +172,7 @@ def _plan_schema() -> T.StructType:
             T.StructField("point_start", T.LongType()),
             T.StructField("chunk_start", T.LongType()),
             T.StructField("point_data_offset", T.LongType()),
+            T.StructField("point_format", T.IntegerType()),
             T.StructField("record_length", T.IntegerType()),
             T.StructField("compressed", T.BooleanType()),
         ]
@@ -173,16 +180,16 @@ def _plan_schema() -> T.StructType:
     )
 
 
-def _decode_ranges(ppc: int, records: bool):
+def _decode_ranges(ppc: int, records: bool, attributes: bool = False):
     def run(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                yield from _decode_one(r, ppc, records=records)
+                yield from _decode_one(r, ppc, records=records, attributes=attributes)
 
     return run
 
 
-def _decode_one(r: dict, ppc: int, step: int = 1 << 20, records: bool = False):
+def _decode_one(r: dict, ppc: int, step: int = 1 << 20, records: bool = False, attributes: bool = False):
     uri, first, count, reclen = r["path"], r["first"], r["count"], r["record_length"]
     if r["compressed"]:
         yield from _decode_compressed(r, ppc)
@@ -201,6 +208,9 @@ def _decode_one(r: dict, ppc: int, step: int = 1 << 20, records: bool = False):
             xyz = ints * scale + offset
             local = np.arange(first + done, first + done + n, dtype=np.int64)
             points = _point_batch(uri, local, r, ppc, xyz)
+            if attributes:
+                for name, column in zip(EXTRA, decode_records(raw, r["point_format"], reclen, scale, offset)[3:]):
+                    points = points.append_column(name, column)
             yield points.append_column("record", _cut(raw, n, reclen)) if records else points
             done += n
 
@@ -269,11 +279,13 @@ def read_las(
     continuous: bool = False,
     max_points: int | None = None,
     records: bool = False,
+    attributes: bool = False,
 ) -> DataFrame:
     """Read the LAS/LAZ files under ``path`` as one row per point record.
 
-    Columns: ``path``, ``point_id``, ``chunk_id``, ``x``, ``y``, ``z``, and with
-    ``records`` the bytes of the whole ``record`` (uncompressed files only).  The
+    Columns: ``path``, ``point_id``, ``chunk_id``, ``x``, ``y``, ``z``.  From uncompressed
+    files ``attributes`` adds intensity, returns, class, source, time and colours,
+    and ``records`` the bytes of the whole ``record``.  The
     headers are read first in one parallel job (one small read per file); a
     bad signature, a truncated file, or LAZ data without a codec fails with
     an error that names the file.  The record ranges are then planned from
@@ -286,7 +298,7 @@ def read_las(
     for h in headers:
         if h["error"]:
             raise LasError(h["error"])
-    if laz_codec() is None or records:
+    if laz_codec() is None or records or attributes:
         for h in headers:
             if h["compressed"]:
                 raise LasError(
@@ -294,7 +306,9 @@ def read_las(
                     "(install laspy with lazrs or laszip)"
                 )
     rows = _plan(headers, points_per_chunk, records_per_task, continuous, max_points)
-    schema = T.StructType([*POINT_OUT_SCHEMA, *([T.StructField("record", T.BinaryType())] if records else [])])
+    more = [T.StructField(n, t) for n, t in zip(EXTRA, EXTRA_TYPES)] if attributes else []
+    more += [T.StructField("record", T.BinaryType())] if records else []
+    schema = T.StructType([*POINT_OUT_SCHEMA, *more])
     if not rows:
         return spark.createDataFrame([], schema)
     # Small files share a task; no task reads more than ``records_per_task``.
@@ -308,7 +322,23 @@ def read_las(
         packs[-1].append(r)
         room -= r["count"]
     ranges = spark.sparkContext.parallelize(packs, len(packs)).flatMap(list)
-    return spark.createDataFrame(ranges, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk, records), schema)
+    return spark.createDataFrame(ranges, _plan_schema()).mapInArrow(_decode_ranges(points_per_chunk, records, attributes), schema)
+
+
+def read_las_ranges(spark: SparkSession, path: str, ranges: DataFrame) -> DataFrame:
+    """Only the records ``first`` to ``first + count - 1`` of the files ``name`` under ``path``, for each row of ``ranges``.
+
+    The result is that of ``read_las``, with the range's ``first`` as ``chunk_id``.  Nothing else of the files is read
+    but their headers.
+    """
+    whole = 1 << 62  # one chunk per range
+    wanted = ranges.select("name", F.col("first").cast("long").alias("first"), F.col("count").cast("long").alias("count"))
+    plan = (
+        read_las_headers(spark, path)
+        .join(wanted.where("count > 0").repartition("name", "first"), "name")
+        .withColumns({"range_id": F.col("first"), "chunk_start": F.col("first"), "point_start": F.lit(0).cast("long")})
+    )
+    return plan.select(*_plan_schema().names).mapInArrow(_decode_ranges(whole, False), POINT_OUT_SCHEMA)
 
 
 def _plan(headers: list, points_per_chunk: int, records_per_task: int, continuous: bool, max_points: int | None) -> list:
@@ -331,6 +361,7 @@ def _plan(headers: list, points_per_chunk: int, records_per_task: int, continuou
                     "range_id": len(out), "path": h["path"], "first": first, "count": min(per, limit - first),
                     "point_start": point_start if continuous else 0, "chunk_start": chunk_start if continuous else 0,
                     "point_data_offset": h["point_data_offset"], "record_length": h["record_length"],
+                    "point_format": h["point_format"],
                     "compressed": h["compressed"],
                     **{f"{k}_{a}": h[f"{k}_{a}"] for k in ("scale", "offset") for a in "xyz"},
                 }

@@ -13,67 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .las import local_path
+from .files import exists, file_system
 from .las_crs import declared_system
 from .las_format import HEADER_SIZE, MIN_RECORD_LENGTH
+from .point_records import ATTRIBUTES, decode_records
 
 #: Point data is cut into pieces of about this many bytes.
 PIECE_BYTES = 1 << 20
 
-#: Attributes of point formats 0 to 5 and 6 to 10: NumPy type and byte position.
-OLD_FIELDS = {"intensity": ("<u2", 12), "returns": ("u1", 14), "class": ("u1", 15), "source": ("<u2", 18)}
-NEW_FIELDS = {"intensity": ("<u2", 12), "returns": ("u1", 14), "class": ("u1", 16), "source": ("<u2", 20)}
-#: Byte position of the time and of the three colours, for the formats that have them.
-TIME_AT = {1: 20, 3: 20, 4: 20, 5: 20, 6: 22, 7: 22, 8: 22, 9: 22, 10: 22}
-COLOURS_AT = {2: 20, 3: 28, 5: 28, 7: 30, 8: 30, 10: 30}
-
-ATTRIBUTES = (
-    "x double, y double, z double, intensity int, return_number int, number_of_returns int, classification int, "
-    "point_source_id int, gps_time double, red int, green int, blue int"
-)
-
-
-def record_type(point_format: int, record_length: int) -> np.dtype:
-    """The NumPy type of a record; bytes beyond the standard fields are skipped."""
-    fields = {"xyz": ("(3,)<i4", 0), **(OLD_FIELDS if point_format < 6 else NEW_FIELDS)}
-    if point_format in TIME_AT:
-        fields["time"] = ("<f8", TIME_AT[point_format])
-    if point_format in COLOURS_AT:
-        fields["rgb"] = ("(3,)<u2", COLOURS_AT[point_format])
-    return np.dtype(
-        {
-            "names": list(fields),
-            "formats": [kind for kind, _ in fields.values()],
-            "offsets": [at for _, at in fields.values()],
-            "itemsize": record_length,
-        }
-    )
-
-
-def decode_records(data: bytes, point_format: int, record_length: int, scale, offset) -> list[pa.Array]:
-    """The columns ``ATTRIBUTES`` of consecutive records; null where the format lacks an attribute."""
-    rows = np.frombuffer(data, record_type(point_format, record_length))
-    xyz = rows["xyz"] * np.asarray(scale) + np.asarray(offset)
-    bits, codes = (3, 31) if point_format < 6 else (4, 255)
-    returns = rows["returns"].astype(np.int32)
-    none = lambda kind: pa.nulls(len(rows), kind)
-    colours = [pa.array(rows["rgb"][:, i].astype(np.int32)) for i in range(3)] if "rgb" in rows.dtype.names else [none(pa.int32())] * 3
-    return [
-        *(pa.array(xyz[:, i]) for i in range(3)),
-        pa.array(rows["intensity"].astype(np.int32)),
-        pa.array(returns & ((1 << bits) - 1)),
-        pa.array(returns >> bits & ((1 << bits) - 1)),
-        pa.array(rows["class"].astype(np.int32) & codes),
-        pa.array(rows["source"].astype(np.int32)),
-        pa.array(rows["time"].copy()) if "time" in rows.dtype.names else none(pa.float64()),
-        *colours,
-    ]
-
 
 def unsigned(content: Column, at: int, size: int) -> Column:
     """The little-endian number in ``size`` bytes at position ``at``; null if it is cut off or passes 63 bits."""
@@ -195,15 +146,6 @@ def copy_files(files: DataFrame, key: str, out_dir: str, content: str = "content
     return materialize(pieces.mapInArrow(write, f"`{key}` {kind}, target string, bytes bigint"))
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), local_path(path))
-
-
-def exists(path: str) -> bool:
-    system, at = file_system(path)
-    return system.get_file_info(at).type != fs.FileType.NotFound
-
-
 class Copy:
     """A file written in pieces, under another name until it is complete."""
 

@@ -10,8 +10,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pointframe.functions.crs import transform_arrays
 from pointframe.operators.components import components
 from pointframe.operators.spatial import link_within, nearest_point
+from pointframe.operators.tiles import mean_around
 from pointframe.plans import height_jobs, strip_jobs
 
 from .conftest import folder
@@ -185,8 +187,6 @@ def test_overlapping_rectangles(spark):
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_overlap_between_files(spark, name):
-    from pointframe.functions.crs import transform_arrays
-
     parts = []
     for (s, crs), p in strips(name, (*GRID, "epsg:3857", "epsg:4326")).groupby(["strip_id", "crs"]):
         x, y = transform_arrays(crs, "epsg:26911", p.x.to_numpy(float), p.y.to_numpy(float))
@@ -202,3 +202,37 @@ def test_overlap_between_files(spark, name):
     assert set(got) == set(want) and want
     for k, (area, a, b) in got.items():
         assert area == pytest.approx(want[k][0], abs=1) and abs(a - want[k][1]) <= 2 and abs(b - want[k][2]) <= 2
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_smoothing_is_the_same_for_any_tiles(spark, name):
+    rows = {}
+    for tile, origin in ((200.0, (0.0, 0.0)), (37.0, (11.0, -5.0)), (5000.0, (1.0, 1.0))):
+        got = strip_jobs.smooth_ground_by_tiles_job(spark, folder(name), tile=tile, origin=origin).collect()
+        rows[tile] = {tuple(r)[:2]: tuple(r)[2:] for r in got}
+        assert len(rows[tile]) == len(got)
+    assert rows[200.0] == rows[37.0] == rows[5000.0]
+    pts = strips(name, (*GRID, "epsg:3857", "epsg:4326"))
+    pts = pts[(pts.classification == 2) & np.isfinite(pts[["x", "y", "z"]]).all(axis=1)].reset_index(drop=True)
+    mm = np.zeros((len(pts), 2))
+    for crs, p in pts.groupby("crs"):
+        mm[p.index] = np.rint(np.column_stack(transform_arrays(crs, "epsg:26911", p.x.to_numpy(), p.y.to_numpy())) * 1000)
+    assert set(rows[200.0]) == set(zip(pts.strip_id, pts.point_index))
+    same = 0
+    for key, spot in zip(zip(pts.strip_id, pts.point_index), mm):
+        near = ((mm - spot) ** 2).sum(1) <= 25_000**2
+        if rows[200.0][key][0] == near.sum():  # else a point lies within a millimetre of the border
+            assert rows[200.0][key][1] == pytest.approx(pts.z[near].mean(), abs=1e-9)
+            same += 1
+    assert same > 0.99 * len(pts)
+
+
+def test_mean_around():
+    rnd = np.random.default_rng(3)
+    points = np.column_stack([rnd.integers(-40, 40, 500), rnd.integers(-40, 40, 500), rnd.integers(0, 9, 500)]).astype(float)
+    own = rnd.random(500) < 0.5
+    for at_once in (7, 1 << 20):
+        got = mean_around(points, own, 5.0, at_once)
+        for row, spot in zip(got, points[own]):
+            near = ((points[:, :2] - spot[:2]) ** 2).sum(1) <= 25
+            assert row[0] == near.sum() and row[1] == pytest.approx(points[near, 2].mean())
