@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ def map_tiles(
     home = [F.floor((F.col(c) - o) / tile).alias(f"_own{i}") for i, (c, o) in enumerate(zip(cols, origin))]
     reach = lambda c, o: F.sequence(F.floor((F.col(c) - border - o) / tile), F.floor((F.col(c) + border - o) / tile))
     near = (
-        df.select(*order, *cols, *home)
+        df.select(*dict.fromkeys([*order, *cols]), *home)
         .withColumn("_tile0", F.explode(reach(cols[0], origin[0])))
         .withColumn("_tile1", F.explode(reach(cols[1], origin[1])))
     )
@@ -47,34 +47,57 @@ def map_tiles(
     return near.groupBy("_tile0", "_tile1").applyInArrow(run, schema)
 
 
-def mean_around(points: np.ndarray, own: np.ndarray, radius: float, at_once: int = 1 << 22) -> np.ndarray:
-    """For each own point, the number of points at most ``radius`` away and the mean of their third column.
+def near_pairs(
+    points: np.ndarray, asked: np.ndarray, among: np.ndarray, radius: float, at_once: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of pairs (position in ``asked``, row of ``points``) that are at most ``radius`` apart.
 
-    Points are looked up in cells of the radius, which don't depend on the tile, and summed in one order, so the result
-    is the same to the last bit for any tiles.
+    ``asked`` and ``among`` are row numbers.  Points are looked up in cells of the radius, which don't depend on the
+    tile, so each asked point meets the others in the same order for any tiles.
     """
     cx, cy = (np.floor(points[:, i] / radius) for i in (0, 1))
-    order = np.lexsort((cy, cx))
-    x, y, z = points[order, :3].T
+    order = among[np.lexsort((cy[among], cx[among]))]
     cell = np.rec.fromarrays([cx[order], cy[order]])
-    asked = np.flatnonzero(own)
-    count, total = np.zeros(len(asked)), np.zeros(len(asked))
     for step in (-1, 0, 1):  # three columns of cells, in each a run of up to three cells
         first, last = (
             np.searchsorted(cell, np.rec.fromarrays([cx[asked] + step, cy[asked] + end], dtype=cell.dtype), side)
             for end, side in ((-1, "left"), (1, "right"))
         )
-        sizes = last - first
-        done = np.append(0, np.cumsum(sizes))
+        done = np.append(0, np.cumsum(last - first))
         start = 0
         while start < len(asked):
             stop = max(start + 1, int(np.searchsorted(done, done[start] + at_once, "right")) - 1)
-            n = sizes[start:stop]
+            n = (last - first)[start:stop]
             who = np.repeat(np.arange(start, stop), n)
-            other = np.arange(n.sum()) + np.repeat(first[start:stop] - (done[start:stop] - done[start]), n)
-            me = asked[who]
-            near = (x[other] - points[me, 0]) ** 2 + (y[other] - points[me, 1]) ** 2 <= radius**2
-            count += np.bincount(who[near], minlength=len(asked))
-            total += np.bincount(who[near], z[other[near]], len(asked))
+            other = order[np.arange(n.sum()) + np.repeat(first[start:stop] - (done[start:stop] - done[start]), n)]
+            near = ((points[other, :2] - points[asked[who], :2]) ** 2).sum(1) <= radius**2
+            yield who[near], other[near]
             start = stop
-    return np.column_stack([count, total / count])
+
+
+def mean_around(points: np.ndarray, own: np.ndarray, radius: float, at_once: int = 1 << 22) -> np.ndarray:
+    """For each own point, the number of points at most ``radius`` away and the mean of their third column.
+
+    If there is a fourth column, only points with 0 there are counted; without any the mean is NaN.
+    """
+    among = np.flatnonzero(points[:, 3] == 0) if points.shape[1] > 3 else np.arange(len(points))
+    asked = np.flatnonzero(own)
+    count, total = np.zeros(len(asked)), np.zeros(len(asked))
+    for who, other in near_pairs(points, asked, among, radius, at_once):
+        count += np.bincount(who, minlength=len(asked))
+        total += np.bincount(who, points[other, 2], len(asked))
+    return np.column_stack([count, np.divide(total, count, out=np.full(len(asked), np.nan), where=count > 0)])
+
+
+def highest_around(points: np.ndarray, own: np.ndarray, radius: float, at_once: int = 1 << 22) -> np.ndarray:
+    """For each own point, the columns after the third of the highest point at most ``radius`` away, the first if tied."""
+    asked = np.flatnonzero(own)
+    best = asked.copy()
+    for who, other in near_pairs(points, asked, np.arange(len(points)), radius, at_once):
+        order = np.lexsort((other, -points[other, 2], who))
+        who, leading = np.unique(who[order], return_index=True)
+        other = other[order][leading]
+        now, new = points[best[who], 2], points[other, 2]
+        better = (new > now) | ((new == now) & (other < best[who]))
+        best[who[better]] = other[better]
+    return points[best, 3:]

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.crs import reproject_by_column
-from ..operators.components import components
+from ..operators.components import components, follow
 from ..operators.spatial import link_within
-from ..operators.tiles import map_tiles, mean_around
+from ..operators.tiles import highest_around, map_tiles, mean_around
 from ..session import materialize
 from ..sources.las_sink import output_root
 from ..sources.tables import SUPPORTED_CRS, finite, normalized_crs, read_table
@@ -175,15 +175,55 @@ def overlap_between_files_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def points_in_millimetres(spark: SparkSession, folder: str, classes: list[int]) -> DataFrame:
+    """Points of the given classes on the common grid, x and y in whole millimetres."""
+    wanted = F.col("classification").isin(classes) & finite("x", "y", "z")
+    raw = strip_points(spark, folder, SUPPORTED_CRS, where=wanted).select(*KEY, "x", "y", "z", "crs", "classification")
+    points = reproject_by_column(raw, "crs", "epsg:26911").where(finite("x", "y"))
+    return points.select(*KEY, *(F.rint(F.col(c) * 1000).alias(c) for c in "xy"), "z", "classification")
+
+
 def smooth_ground_by_tiles_job(
     spark: SparkSession, folder: str, radius: float = 25.0, tile: float = 200.0, origin: tuple[float, float] = (0.0, 0.0)
 ) -> DataFrame:
     """Each ground point's mean height over all ground points within ``radius`` metres, from any strip."""
-    raw = strip_points(spark, folder, SUPPORTED_CRS, where=(F.col("classification") == 2) & finite("x", "y", "z"))
-    points = reproject_by_column(raw.select(*KEY, "x", "y", "z", "crs"), "crs", "epsg:26911").where(finite("x", "y"))
-    whole = points.select(*KEY, *(F.rint(F.col(c) * 1000).alias(c) for c in "xy"), "z")  # in millimetres
     smooth = map_tiles(
-        whole, mean_around, tile * 1000, radius * 1000, KEY, ["neighbours", "smooth_z"],
+        points_in_millimetres(spark, folder, [2]), mean_around, tile * 1000, radius * 1000, KEY, ["neighbours", "smooth_z"],
         f_args=(radius * 1000,), origin=tuple(o * 1000 for o in origin),
     )
     return smooth.withColumn("neighbours", F.col("neighbours").cast("bigint"))
+
+
+def tree_inventory(
+    spark: SparkSession, folder: str, crown: float = 10.0, around: float = 25.0, tile: float = 200.0, out_dir: str | None = None
+) -> DataFrame:
+    """Single trees: every high-vegetation point climbs to the highest such point within ``crown`` metres, to the top.
+
+    A tree's height is that of its top above the mean ground within ``around`` metres.  Every vegetation point is
+    written to ``<out_dir>/points`` with its tree's top.
+    """
+    points = materialize(points_in_millimetres(spark, folder, [2, 5]))
+    high = points.where("classification = 5")
+    steps = map_tiles(
+        high, highest_around, tile * 1000, crown * 1000, KEY, ["top_strip", "top_index"],
+        f_args=(crown * 1000,), cols=("x", "y", "z", *KEY),
+    )
+    top = F.struct(F.col("top_strip").cast("bigint").alias("strip_id"), F.col("top_index").cast("bigint").alias("point_index"))
+    climbed = follow(materialize(steps.select(F.struct(*KEY).alias("node"), top.alias("end"))))
+    out = os.path.join(output_root(spark, "tree_inventory", out_dir), "points")
+    climbed.select("node.*", F.col("end").alias("tree")).write.parquet(out)
+    trees = spark.read.parquet(out).groupBy("tree").agg(F.count("*").alias("points")).select("tree.*", "points")
+    tops = materialize(high.join(trees, KEY))
+    both = points.where("classification = 2").withColumn("top", F.lit(0)).unionByName(
+        tops.drop("points").withColumn("top", F.lit(1))
+    )
+    ground = map_tiles(
+        both, mean_around, tile * 1000, around * 1000, KEY, ["n", "ground"], f_args=(around * 1000,), cols=("x", "y", "z", "top")
+    )
+    height = F.when(F.col("n") > 0, F.col("z") - F.col("ground"))
+    metres = [(F.col(c) / 1000).alias(c) for c in "xy"]
+    return tops.join(ground, KEY, "left").select(*KEY, *metres, "z", "points", height.alias("height"))
+
+
+def tree_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tree_inventory(spark, folder)

@@ -236,3 +236,54 @@ def test_mean_around():
         for row, spot in zip(got, points[own]):
             near = ((points[:, :2] - spot[:2]) ** 2).sum(1) <= 25
             assert row[0] == near.sum() and row[1] == pytest.approx(points[near, 2].mean())
+
+
+def in_millimetres(pts: pd.DataFrame) -> np.ndarray:
+    mm = np.zeros((len(pts), 2))
+    for crs, p in pts.groupby("crs"):
+        mm[p.index] = np.rint(np.column_stack(transform_arrays(crs, "epsg:26911", p.x.to_numpy(), p.y.to_numpy())) * 1000)
+    return mm
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_tree_inventory(spark, scratch, name):
+    pts = strips(name, (*GRID, "epsg:3857", "epsg:4326")).sort_values(["strip_id", "point_index"])
+    pts = pts[np.isfinite(pts[["x", "y", "z"]]).all(axis=1)].reset_index(drop=True)
+    mm, z = in_millimetres(pts), pts.z.to_numpy()
+    high, ground = np.flatnonzero(pts.classification == 5), np.flatnonzero(pts.classification == 2)
+    lead = {}
+    for i in high:
+        near = high[((mm[high] - mm[i]) ** 2).sum(1) <= 10_000**2]
+        lead[i] = near[np.argmax(z[near])]  # the first of equals
+    want = {}
+    for i in high:
+        while lead[i] != i:
+            i = lead[i]
+        want[i] = want.get(i, 0) + 1
+    out = os.path.join(scratch, f"trees-{name}")
+    got = {(r.strip_id, r.point_index): r for r in strip_jobs.tree_inventory(spark, folder(name), out_dir=out).collect()}
+    assert set(got) == {(pts.strip_id[i], pts.point_index[i]) for i in want}
+    for i, n in want.items():
+        r = got[pts.strip_id[i], pts.point_index[i]]
+        below = ground[((mm[ground] - mm[i]) ** 2).sum(1) <= 25_000**2]
+        assert r.points == n and r.z == z[i] and abs(r.x * 1000 - mm[i][0]) <= 1
+        assert r.height == (pytest.approx(z[i] - z[below].mean(), abs=1e-9) if len(below) else None)
+    assert spark.read.parquet(f"{out}/points").count() == len(high)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_point_density_grid(spark, name):
+    got = height_jobs.point_density_grid_job(spark, folder(name)).toPandas()
+    files = pd.read_parquet(f"{folder(name)}/cloud_files.parquet").sort_values("scanned_at").drop_duplicates("file_id", keep="last")
+    files = files.assign(crs=files.crs.str.strip().str.lower())[["file_id", "crs"]]
+    pts = pd.read_parquet(f"{folder(name)}/cloud_points.parquet").drop_duplicates(["file_id", "point_index"])
+    pts = pts.merge(files[files.crs.isin([*GRID, "epsg:3857", "epsg:4326"])])
+    pts = pts[np.isfinite(pts[["x", "y"]]).all(axis=1)].reset_index(drop=True)
+    cells = np.floor(in_millimetres(pts) / 10_000).astype(int)
+    pts = pts.assign(cell_x=cells[:, 0], cell_y=cells[:, 1], z=pts.z.where(np.isfinite(pts.z)))
+    want = pts.groupby(["cell_x", "cell_y"]).agg(points=("z", "size"), files=("file_id", "nunique"), low=("z", "min"), top=("z", "max"))
+    assert len(got) == 10_000 * len(set(map(tuple, cells // 100))) and got.points.sum() == len(pts)
+    held = got[got.points > 0].set_index(["cell_x", "cell_y"]).sort_index()
+    same = held.join(want, rsuffix="_want")  # a point within a millimetre of an edge may be on either side
+    right = (same.points == same.points_want) & (same.files == same.files_want) & (same.min_z.fillna(-1) == same.low.fillna(-1))
+    assert right.mean() > 0.999 and (got.below_target == (got.points < 2)).all()
