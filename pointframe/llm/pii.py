@@ -10,6 +10,8 @@ whole corpus are there.  Revealing terms are replaced wherever they occur.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -59,6 +61,10 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+#: Characters of the longest word that can be a term.
+LONGEST_TERM = 200
+
+
 def luhn(digits: str) -> bool:
     odd, even = map(int, digits[-1::-2]), (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (sum(odd) + sum(even)) % 10 == 0
@@ -86,12 +92,19 @@ def term(word: str) -> str:
 
 
 def surroundings(text: str) -> list[dict]:
-    """For each entity, the terms around it."""
+    """For each entity, the terms among the ``REACH`` words before and after it, however far away they are."""
     out = []
-    for kind, start, end in entities(text):
-        # Words are cut from a stretch around the entity; a word longer than that is no term.
-        before = [term(w) for w in UNSPACED.findall(text, max(0, start - 40 * REACH), start)][-REACH:]
-        after = [term(w) for w in UNSPACED.findall(text, end, end + 40 * REACH)][:REACH]
+    found = entities(text)
+    starts, ends = array("q"), array("q")
+    for word in UNSPACED.finditer(text) if found else ():
+        starts.append(word.start())
+        ends.append(word.end())
+    # A word that long is no term, so it need not be copied for each entity in it.
+    cut = lambda a, b: term(text[a:b]) if b - a <= LONGEST_TERM else ""
+    for kind, start, end in found:
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        before = [cut(starts[i], min(ends[i], start)) for i in range(max(0, first - REACH), first)]
+        after = [cut(max(starts[i], end), ends[i]) for i in range(last, min(len(ends), last + REACH))]
         terms = sorted({t for t in before + after if len(t) > 2 and not DIGIT.search(t) and "@" not in t})
         out.append({"entity": f"{kind}:{text[start:end].lower()}", "terms": terms, "context": " ".join(before + after)})
     return out
