@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pointframe.llm.common import read_table, sha256_hex
+from pointframe.llm.common import read_table, sha256_hex, slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -42,7 +42,7 @@ NEXT = np.array([IN_LETTERS, IN_NUMBERS, IN_OTHER, ONE_LEFT, TWO_LEFT, IN_SPACES
 ROW = 64
 CACHED_PIECES = 250_000
 #: Texts are cut together up to this many code points.
-CHUNK = 1 << 19
+CHUNK = 1 << 17
 
 
 def automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -212,8 +212,8 @@ class Vocabulary:
             self.cache = Pieces(self.ranks)
         cache = self.cache
         numbers = np.fromiter(map(cache.__getitem__, pieces), np.int64, len(pieces))
-        starts, sizes = np.array(cache.starts)[numbers], np.array(cache.sizes)[numbers]
-        return ragged(np.array(cache.ids), starts, sizes), sizes
+        starts, sizes = np.asarray(cache.starts)[numbers], np.asarray(cache.sizes)[numbers]
+        return ragged(np.asarray(cache.ids), starts, sizes), sizes
 
     def decode(self, ids: np.ndarray) -> bytes:
         return ragged(self.bytes, self.byte_starts[ids], self.byte_sizes[ids]).tobytes()
@@ -276,7 +276,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", digests: bool =
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(shared.value)
-        for part in parts:
+        for part in slices(parts):
             at = 0
             for texts in batches(part.column(text)):
                 ids = vocab.encode(texts)

@@ -23,6 +23,8 @@ WORDS = re.compile(WORD)
 #: Per-key tables up to this many rows (of short keys and a few numbers) are broadcast.
 BROADCAST_ROWS = 50_000
 SALTS = 64
+#: Texts that a Python worker turns into objects at once; workers keep the memory that they once needed.
+TEXTS_AT_ONCE = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,6 +92,13 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
+    for part in parts:
+        for start in range(0, part.num_rows, TEXTS_AT_ONCE):
+            yield part.slice(start, TEXTS_AT_ONCE)
+
+
 def map_texts(docs: DataFrame, text: str, others: list[str], new: str, make) -> DataFrame:
     """``others`` of ``docs`` plus the columns ``new`` (a DDL string), which ``make`` gives for each text.
 
@@ -100,7 +109,7 @@ def map_texts(docs: DataFrame, text: str, others: list[str], new: str, make) ->
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = make()
-        for part in parts:
+        for part in slices(parts):
             rows = [one(t or "") for t in part.column(part.schema.get_field_index(text)).to_pylist()]
             columns = zip(*rows) if rows else [[] for _ in added]
             yield pa.RecordBatch.from_arrays(

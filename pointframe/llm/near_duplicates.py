@@ -12,7 +12,9 @@ which return a spanning forest of the links they find.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +26,27 @@ from pointframe.llm.common import WordHashes, map_texts, read_table, runs, scram
 from pointframe.llm.components import components
 from pointframe.session import materialize
 
-#: A pair at the threshold of 0.85 shares no band once in 600,000 times.
-BANDS, BAND_ROWS = 28, 6
-MINIMA = BANDS * BAND_ROWS
+#: Minima in a band, and how often a pair right at the threshold may share none.
+BAND_ROWS, MISSED = 6, 2e-6
+#: Minima by which texts of a cluster are compared.
+MINIMA = 168
 #: Signatures of a linked pair agree in so many places but for one pair in ten million.
 MIN_AGREEMENT_BELOW = 0.15
 #: Texts of a cluster compared at once.
 BLOCK = 256
 
-_rng = np.random.default_rng(3)
-FACTORS = (_rng.integers(0, 1 << 31, MINIMA) * 2 + 1).astype(np.uint32)[:, None]
-SHIFTS = _rng.integers(0, 1 << 32, MINIMA).astype(np.uint32)[:, None]
+
+@functools.cache
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """An odd factor and a shift for each."""
+    rng = np.random.default_rng(3)
+    factors = (rng.integers(0, 1 << 31, count) * 2 + 1).astype(np.uint32)
+    return factors[:, None], rng.integers(0, 1 << 32, count).astype(np.uint32)[:, None]
+
+
+def band_count(percent: int) -> int:
+    """Bands that pairs with a similarity of ``percent`` need; the lower it is, the more."""
+    return math.ceil(math.log(MISSED) / math.log(1 - min(percent, 99) ** BAND_ROWS / 100**BAND_ROWS))
 
 
 def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
@@ -49,18 +61,21 @@ def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(rolled)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set."""
+def signature(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions over a set."""
+    factors, shifts = hash_functions(count)
     x = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+    least = np.full(count, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(x), 1024):
-        np.minimum(least, (FACTORS * x[i : i + 1024] + SHIFTS).min(axis=1), out=least)
+        np.minimum(least, (factors * x[i : i + 1024] + shifts).min(axis=1), out=least)
     return least
 
 
-def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
+def sketch(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_key`` (null without words) and the signature's ``bands``."""
 
+    bands = band_count(percent)
+
     def make():
         hashes = WordHashes()
 
@@ -69,8 +84,8 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
             if not len(s):
                 return 0, None, []
             key = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
-            band = np.arange(BANDS, dtype=np.uint64)
-            for column in signature(s).reshape(BANDS, BAND_ROWS).T.astype(np.uint64):
+            band = np.arange(bands, dtype=np.uint64)
+            for column in signature(s, bands * BAND_ROWS).reshape(bands, BAND_ROWS).T.astype(np.uint64):
                 band = scramble(band * np.uint64(0x9E3779B97F4A7C15) + column)
             return len(s), key, band.view(np.int64)
 
@@ -167,7 +182,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     component is named after its smallest ``doc_id``, whose rows are kept.  Null and empty texts have no
     shingles and stand alone.  Rows without an id are kept and have no component.
     """
-    sketches = materialize(sketch(docs.select("doc_id", "text"), shingle_words))
+    sketches = materialize(sketch(docs.select("doc_id", "text"), shingle_words, percent))
     named = sketches.where("set_key is not null and doc_id is not null")
     firsts = materialize(named.groupBy("set_key").agg(F.min("doc_id").alias("first")))
     texts = named.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")

@@ -124,15 +124,20 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, row_id: str = "vec_id", c
         if len(rows) and len(queries):
             rows = rows.sort_values("id")
             x, ids = np.stack(rows.v.to_numpy()), rows.id.to_numpy()
-            squares = (x * x).sum(1)
+            centre = x.mean(0)  # distances are the same from anywhere, and rounding errors least from here
+            near_by = x - centre
+            squares = (near_by * near_by).sum(1)
+            most = min(k + 1, len(ids))
             for start in range(0, len(queries), 512):
                 some = queries.iloc[start : start + 512]
                 q = np.stack(some.q.to_numpy())
-                rough = squares - 2 * q @ x.T  # enough to choose; the distance itself follows
-                most = min(2 * k + 2, len(ids))
-                near = np.argpartition(rough, most - 1, axis=1)[:, :most]
-                for a, v, at in zip(some.asked, q, near):
-                    at.sort()
+                moved = q - centre
+                rough = squares - 2 * moved @ near_by.T  # enough to choose; the distance itself follows
+                # All that may be as near as the last one chosen stay, so that ties are settled by id.
+                slack = 8 * x.shape[1] * np.finfo(float).eps * (squares.max() + (moved * moved).sum(1))
+                limits = np.partition(rough, most - 1, axis=1)[:, most - 1] + slack
+                for a, v, distances, limit in zip(some.asked, q, rough, limits):
+                    at = np.flatnonzero(distances <= limit)
                     exact = np.sqrt(((x[at] - v) ** 2).sum(1))
                     best = np.argsort(exact, kind="stable")[: k + 1]
                     out.append(pd.DataFrame({"asked": a, "vec_id": ids[at[best]], "score": exact[best]}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import random
 
@@ -84,6 +85,19 @@ def test_neighbours(spark):
     assert hits >= 54
 
 
+@pytest.mark.parametrize("centre", [1e4, 1e6])
+def test_many_neighbours_at_one_distance(spark, centre):
+    """Thousands of different vectors are equally far from the query; the smallest ids count."""
+    rows = [(0, [centre] * 24)]
+    for places in itertools.combinations(range(24), 3):
+        step = [centre] * 24
+        for i in places:
+            step[i] += 0.5
+        rows.append((len(rows) * 7 + 1, step))
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), lambda i: i == 0).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [i * 7 + 1 for i in range(1, 11)]
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
