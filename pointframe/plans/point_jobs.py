@@ -21,6 +21,7 @@ from ..operators import points as ops
 from ..operators.numbering import number_globally
 from ..operators.pipeline import run_pipeline
 from ..session import materialize
+from ..sources.files import names_in
 from ..sources.las_sink import output_root
 from ..sources.tables import (
     chunk_of,
@@ -232,10 +233,10 @@ def write_branches(labelled: DataFrame, out_dir: str, keys, branch_col: str = "b
     labelled.write.partitionBy(branch_col).parquet(out_dir)
     schema = labelled.drop(branch_col).schema
     spark = labelled.sparkSession
+    written = names_in(spark, out_dir)
     for k in keys:
-        path = os.path.join(out_dir, f"{branch_col}={k}")
-        if not os.path.exists(path):
-            spark.createDataFrame([], schema).coalesce(1).write.parquet(path)
+        if f"{branch_col}={k}" not in written:
+            spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(out_dir, f"{branch_col}={k}"))
 
 
 def demo_chain_collect_job(spark: SparkSession, folder: str, points_per_chunk: int = 100) -> DataFrame:
