@@ -133,10 +133,12 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.
 
-    Texts are measured twice, to rate the hosts and for the result, rather than written in between.
+    Texts that pass the base rules are kept with their measures while the hosts are rated: measuring them again
+    would cost far more than writing them.  The others count neither for a host nor in the result.
     """
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text", "source")
-    return judge(measure(whole).drop("text")).where("kept").select("doc.*")
+    measured = materialize(measure(whole).drop("text").where(~base_failed(F.col("measures"))))
+    return judge(measured).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
