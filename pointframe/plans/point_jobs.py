@@ -371,8 +371,8 @@ def sigma_clip_noise_write(
     """Clip height outliers, write the remaining points as a cleaned cloud, return the removed ones."""
     removed = materialize(sigma_clip_noise_job(spark, folder, points_per_chunk))
     out = output_root(spark, "sigma_clip_noise", out_dir)
-    pts = chunked_points(spark, folder, points_per_chunk).where(F.col("z").isNotNull() & ~F.isnan("z"))
-    pts.join(removed.select(*KEY), KEY, "left_anti").drop("chunk_id").write.parquet(os.path.join(out, "cleaned"))
+    pts = distinct_points(read_points(spark, folder)).where(F.col("z").isNotNull() & ~F.isnan("z"))
+    pts.join(removed.select(*KEY), KEY, "left_anti").write.parquet(os.path.join(out, "cleaned"))
     return removed
 
 
