@@ -26,6 +26,7 @@ from ..sources.las_sink import output_root
 from ..sources.tables import (
     chunk_of,
     check_chunk_size,
+    dealt,
     defective,
     distinct_points,
     distinct_points_by_chunk,
@@ -215,8 +216,9 @@ def chunk_functions_then_split_job(
     spark: SparkSession, folder: str, points_per_chunk: int = 1000, keys=("lower", "middle"), out_dir: str | None = None
 ) -> DataFrame:
     """Heights above each chunk's lowest point, then one branch for each requested band, written and read back."""
-    pts = distinct_points_by_chunk(read_points(spark, folder).select(*KEY, *XYZ), points_per_chunk)
-    high = ops.map_chunks(pts, height_in_chunk, out_cols=[*XYZ, "height"])
+    raw = read_points(spark, folder).select(*KEY, *XYZ)
+    high = ops.map_chunks(distinct_points_by_chunk(raw, points_per_chunk), height_in_chunk, out_cols=[*XYZ, "height"])
+    high = dealt(high, "file_id", "chunk_id", like=raw)
     labelled = ops.split_chunks(high, height_bands, keys, f_args=(50,), f_kwargs={"upper": 200}, order="pos", cols=[*XYZ, "height"])
     out = os.path.join(output_root(spark, "chunk_functions_then_split", out_dir), "branches")
     write_branches(labelled, out, keys)
