@@ -9,34 +9,39 @@ system is unknown are taken as metric in their own coordinates.  Cell
 statistics are mergeable aggregates, so a dense area costs no more than a
 sparse one.  A gradient-boosted tree model from Spark ML is trained on the
 labelled points and labels the held-out points, whose classes are never
-used for training or features.
+used for training or features.  Trees only see which bin a feature falls
+into, so points that agree in all bins are trained on as one weighted row.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.crs import reproject_by_column
-from ..sources.tables import SUPPORTED_CRS, distinct_points, file_systems, finite, read_files, read_points
+from ..session import materialize
+from ..sources.tables import SUPPORTED_CRS, dealt, distinct_points, file_systems, finite, read_files, read_points
 
 KEY = ["file_id", "point_index"]
 FEATURES = ["dz_low", "dz_mid", "cell_spread", "dz_min", "return_number", "number_of_returns", "last_return", "intensity"]
+BINNED = [f"{c}_bin" for c in FEATURES]
+#: Bins of each feature that the model tells apart, one of them for missing values.
+MAX_BINS = 32
 
 
 def ground_features(points: DataFrame, cell: float = 10.0) -> DataFrame:
     """Neighbourhood features per point (x, y in metres)."""
-    cells = points.withColumns(
-        {"_cx": F.floor(F.col("x") / cell).cast("long"), "_cy": F.floor(F.col("y") / cell).cast("long")}
-    )
-    stats = cells.groupBy("file_id", "_cx", "_cy").agg(
+    at = {f"_c{a}": F.floor(F.col(a) / cell).cast("long") for a in "xy"}
+    # One shuffle serves both the statistics and the join.
+    cells = dealt(points.withColumns(at), "file_id", *at, like=points)
+    stats = cells.groupBy("file_id", *at).agg(
         F.percentile_approx("z", [0.05, 0.5, 0.95], 1000).alias("_q"),
         F.min("z").alias("_zmin"),
     )
-    joined = cells.join(stats, ["file_id", "_cx", "_cy"])
+    joined = cells.join(stats, ["file_id", *at])
     return joined.withColumns(
         {
             "dz_low": F.col("z") - F.col("_q")[0],
@@ -58,22 +63,33 @@ def metric_points(spark: SparkSession, folder: str) -> DataFrame:
     return reproject_by_column(known, "crs", "epsg:26911").unionByName(other).drop("crs")
 
 
-def ground_classifier(spark: SparkSession, folder: str, holdout_mod: int = 10, seed: int = 7):
-    """Train on labelled points, predict held-out ones; returns (predictions, accuracy)."""
-    feats = ground_features(metric_points(spark, folder)).withColumn(
-        "label", (F.col("classification") == 2).cast("double")
-    )
+def feature_bins(train: DataFrame) -> Bucketizer:
+    """Cuts every feature at its quantiles in ``train``, and at 0; missing values have a bin of their own."""
+    parts = MAX_BINS - 2
+    cuts = train.approxQuantile(FEATURES, [i / parts for i in range(1, parts)], 0.001)
+    splits = [sorted({float("-inf"), 0.0, *c, float("inf")}) for c in cuts]
+    return Bucketizer(inputCols=FEATURES, outputCols=BINNED, splitsArray=splits, handleInvalid="keep")
+
+
+def ground_classifier(spark: SparkSession, folder: str, holdout_mod: int = 10, seed: int = 7) -> DataFrame:
+    """Train on labelled points, predict held-out ones."""
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(c) for c in FEATURES]
+    label = (F.col("classification") == 2).cast("double").alias("label")
+    feats = materialize(ground_features(materialize(metric_points(spark, folder))).select(*KEY, *values, label))
     held = F.col("point_index") % holdout_mod == 0
     train = feats.where(~held)
-    test = feats.where(held).drop("label", "classification")
+    bins = feature_bins(train)
+    alike = bins.transform(train).groupBy(*BINNED, "label").agg(F.count("*").cast("double").alias("weight"))
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=seed),
+            VectorAssembler(inputCols=BINNED, outputCol="features", handleInvalid="keep"),
+            GBTClassifier(
+                labelCol="label", featuresCol="features", weightCol="weight", maxIter=30, maxDepth=5, maxBins=MAX_BINS, seed=seed
+            ),
         ]
-    ).fit(train)
-    pred = model.transform(test).select(*KEY, (F.col("prediction") == 1.0).alias("is_ground"))
-    return pred
+    ).fit(materialize(alike))
+    test = bins.transform(feats.where(held).drop("label"))
+    return model.transform(test).select(*KEY, (F.col("prediction") == 1.0).alias("is_ground"))
 
 
 def ground_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
