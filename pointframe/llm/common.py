@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import re
 from collections.abc import Iterator
@@ -82,16 +81,6 @@ def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results that nothing refers to any more.
-
-    It does so when the driver's garbage is collected, which may otherwise be long after a large
-    intermediate result has been written and its shuffle is of no more use.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
     for part in parts:
