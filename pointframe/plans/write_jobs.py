@@ -223,14 +223,18 @@ def reproject_shift_thin_write_job(spark: SparkSession, folder: str, out_dir: st
 def merge_files_single_las_job(spark: SparkSession, folder: str, out_dir: str | None = None, name: str = "merged.las") -> DataFrame:
     """All supported files on epsg:26911 in one LAS file; its header's count and bounds."""
     out = output_root(spark, "merge_files_single_las", out_dir)
-    pts = common_grid_points(spark, folder).where(finite(*XYZ)).select(*KEY, *XYZ)
-    numbered = number_globally(pts, out="_pos").withColumn("_one", F.lit("merged"))
+    # Kept, as the points are counted before they are numbered.
+    pts = common_grid_points(spark, folder).where(finite(*XYZ)).select(*KEY, *XYZ).persist(StorageLevel.MEMORY_AND_DISK)
     header = spark.createDataFrame(
         [("merged", name, "1.2", 0, 20, 0.01, 0.01, 0.01, 500_000.0, 3_800_000.0, 0.0, "epsg:26911")],
         "_one string, target string, version string, point_format int, record_length int, scale_x double, "
         "scale_y double, scale_z double, offset_x double, offset_y double, offset_z double, crs string",
     )
-    write_las_files(spark, numbered, header, out, key_col="_one", position_col="_pos")
+    try:
+        numbered = number_globally(pts, out="_pos").withColumn("_one", F.lit("merged"))
+        write_las_files(spark, numbered, header, out, key_col="_one", position_col="_pos")
+    finally:
+        pts.unpersist()
     back = read_las_headers(spark, os.path.join(out, name))
     return back.select("point_count", "min_x", "max_x", "min_y", "max_y", "min_z", "max_z")
 

@@ -2,8 +2,11 @@
 
 import pytest
 
-from pointframe.plans import point_jobs
-from pointframe.sources import tables
+from pointframe.operators import points
+from pointframe.operators.numbering import number_globally
+from pointframe.plans import point_jobs, write_jobs
+from pointframe.sources import las, tables
+from pointframe.sources.las import read_las
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +45,19 @@ def test_copies_without_a_position_count_once(spark):
     points = spark.createDataFrame([(1, None), (1, None), (None, 3), (None, 3), (1, 0)], "file_id long, point_index long")
     assert tables.distinct_points(points).count() == 3
     assert tables.distinct_points_by_chunk(points, 10).count() == 3
+
+
+def test_numbered_points_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr("id % 2 file_id", "id div 2 point_index")
+    out = number_globally(rows, bucket_size=50)
+    assert out.rdd.getNumPartitions() == 40
+    assert [r.global_id for r in out.orderBy("file_id", "point_index").collect()] == list(range(4000))
+
+
+def test_numbering_shuffles_points_once(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    out = number_globally(spark.range(4000).selectExpr("id % 2 file_id", "id div 2 point_index"), bucket_size=50)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "SortMergeJoin" not in plan.split("BroadcastHashJoin")[0]
+    assert "BroadcastHashJoin" in plan
