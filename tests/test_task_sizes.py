@@ -61,3 +61,14 @@ def test_numbering_shuffles_points_once(spark, monkeypatch):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 1 and "SortMergeJoin" not in plan.split("BroadcastHashJoin")[0]
     assert "BroadcastHashJoin" in plan
+
+
+def test_records_are_decoded_in_small_batches(tmp_path):
+    count = 3 * las.RECORDS_AT_ONCE + 5
+    (tmp_path / "a.las").write_bytes(bytes(20 * count))
+    plan = {
+        "path": f"file:{tmp_path}/a.las", "first": 0, "count": count, "record_length": 20, "compressed": False, "point_format": 0,
+        "point_data_offset": 0, "point_start": 0, "chunk_start": 0, **{f"{k}_{a}": 1.0 for k in ("scale", "offset") for a in "xyz"},
+    }
+    sizes = [b.num_rows for b in las._decode_one(plan, 1000, records=True, attributes=True)]
+    assert sum(sizes) == count and max(sizes) <= 1 << 16
