@@ -24,6 +24,8 @@ from ..sources.las import read_las_headers
 from ..sources.las_sink import output_root, quantize, results_frame, write_las_files
 from ..sources.tables import (
     SUPPORTED_CRS,
+    check_chunk_size,
+    chunk_of,
     distinct_points,
     distinct_points_by_chunk,
     file_systems,
@@ -35,6 +37,8 @@ from ..sources.tables import (
 
 KEY = ["file_id", "point_index"]
 XYZ = ["x", "y", "z"]
+#: Consecutive points of a file that one task takes together.
+RUN = 1 << 19
 HEADER_COLS = ["version", "point_format", "record_length", "scale_x", "scale_y", "scale_z", "offset_x", "offset_y", "offset_z"]
 
 
@@ -150,38 +154,45 @@ def reproject_shift_thin_write(
     out = output_root(spark, "reproject_shift_thin_write", out_dir)
     systems = file_systems(read_files(spark, folder))
     raw = read_points(spark, folder).select(*KEY, *XYZ)
-    # Distinct points, partitioned by chunk; kept for the input counts too.
-    cloud = distinct_points_by_chunk(raw, points_per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
+    check_chunk_size(points_per_chunk)
+    # Distinct points, partitioned by runs, as a chunk may be too large for one task; kept for the input counts too.
+    cloud = (
+        distinct_points_by_chunk(raw, RUN)
+        .withColumnRenamed("chunk_id", "run")
+        .withColumn("chunk_id", chunk_of("point_index", points_per_chunk))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
-    chunk = Window.partitionBy("file_id", "chunk_id")
-    ordered = chunk.orderBy("point_index")
+    in_run = Window.partitionBy("file_id", "chunk_id", "run")
+    ordered = in_run.orderBy("point_index")
 
     def shift_filter_thin(part: DataFrame) -> DataFrame:
         # Decimation by window position; the same window then ranks the kept
-        # points that can be stored, which gives each its place in its chunk.
+        # points that can be stored, which gives each its place in its run.
         thinned = (
             part.transform(lambda d: ops.translate(d, *shift))
             .transform(lambda d: ops.filter_box(d, min_z=min_z))
-            .transform(lambda d: ops.decimate(d, step))
+            .transform(lambda d: ops.decimate(d, step, run_col="run"))
         )
         storable = finite(*XYZ).cast("long")
-        return thinned.select(*KEY, *XYZ, "chunk_id", storable.alias("_ok")).withColumns(
+        return thinned.select(*KEY, *XYZ, "chunk_id", "run", storable.alias("_ok")).withColumns(
             {
                 "_k": F.sum("_ok").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                "_kc": F.sum("_ok").over(chunk),
+                "_kc": F.sum("_ok").over(in_run),
             }
         )
 
     kept = common_grid_points(spark, folder, points_per_chunk, per_part=shift_filter_thin, points=cloud).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    # A file's storable points are numbered chunk after chunk: each chunk
-    # starts after the storable points of the chunks before it (a running
-    # sum over one row per chunk).
-    chunks = kept.groupBy("file_id", "chunk_id").agg(F.max("_kc").alias("_kc"))
-    before = Window.partitionBy("file_id").orderBy("chunk_id").rowsBetween(Window.unboundedPreceding, -1)
-    starts = chunks.select("file_id", "chunk_id", F.coalesce(F.sum("_kc").over(before), F.lit(0)).alias("_start"))
-    placed = kept.join(starts, ["file_id", "chunk_id"]).withColumn(
+    # A file's storable points are numbered run after run: each run starts
+    # after the storable points of the runs before it (a running sum over one
+    # row per run, which is sent to every task, so that the points stay put).
+    run = ["file_id", "chunk_id", "run"]
+    runs = kept.groupBy(*run).agg(F.max("_kc").alias("_kc"))
+    before = Window.partitionBy("file_id").orderBy("chunk_id", "run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select(*run, F.coalesce(F.sum("_kc").over(before), F.lit(0)).alias("_start"))
+    placed = kept.join(F.broadcast(starts), run).withColumn(
         "_fpos", F.when(F.col("_ok") == 1, F.col("_start") + F.coalesce("_k", F.lit(0)))
     )
     try:

@@ -63,6 +63,37 @@ def test_numbering_shuffles_points_once(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan
 
 
+def test_large_chunks_are_decimated_run_by_run(spark):
+    rows = spark.range(1000).selectExpr("id % 2 file_id", "id div 2 point_index", "id div 400 chunk_id", "id div 2 div 7 run")
+    rows = rows.where("point_index % 5 != 3").unionByName(spark.sql("SELECT 0L file_id, NULL point_index, NULL chunk_id, NULL run"))
+    key = lambda r: (r.file_id, r.point_index or -1)
+    whole = sorted(points.decimate(rows, 3).collect(), key=key)
+    assert sorted(points.decimate(rows, 3, run_col="run").collect(), key=key) == whole and len(whole) > 250
+
+
+@pytest.mark.parametrize("run", [3, 1 << 19])
+def test_written_points_do_not_depend_on_runs(spark, cloud, tmp_path, monkeypatch, run):
+    """Chunks of 20 points in runs of 3, and in a single run."""
+    monkeypatch.setattr(write_jobs, "RUN", run)
+    spark.createDataFrame(
+        [(i, "LASF", "1.2", 0, 20, "epsg:26911") for i in (0, 1)],
+        "file_id long, signature string, version string, point_format int, record_length int, crs string",
+    ).selectExpr("*", "timestamp'2025-01-01' scanned_at").write.parquet(f"{tmp_path}/cloud_files.parquet")
+    rows = spark.read.parquet(f"{cloud}/cloud_points.parquet").selectExpr("* except (z)", "CAST(point_index % 7 AS double) z")
+    rows.write.parquet(f"{tmp_path}/cloud_points.parquet")
+    out = f"{tmp_path}/out"
+    kept, report = write_jobs.reproject_shift_thin_write(spark, str(tmp_path), out_dir=out, points_per_chunk=20)
+    wanted = []
+    for file_id in (0, 1):
+        for chunk in range(50):
+            at = range(20 * chunk, 20 * chunk + 20)
+            wanted += [(file_id, i) for i in [i for i in at if i % 7 >= 1][::3]]
+    assert sorted((r.file_id, r.point_index) for r in kept.collect()) == wanted
+    heights = [[r.z for r in read_las(spark, f"{out}/{f}.las").orderBy("point_id").collect()] for f in (0, 1)]
+    assert heights == [[i % 7 + 2 for g, i in wanted if g == f] for f in (0, 1)]
+    assert [r.output_points for r in report.orderBy("file_id").collect()] == [len(h) for h in heights]
+
+
 def test_records_are_decoded_in_small_batches(tmp_path):
     count = 3 * las.RECORDS_AT_ONCE + 5
     (tmp_path / "a.las").write_bytes(bytes(20 * count))
